@@ -122,3 +122,120 @@ def explore_manifest(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# views named after the tables.  Used by the test suite as exact oracles.
+
+DISTINCT_TRAIN = "(SELECT * FROM passenger_train QUALIFY row_number() OVER (PARTITION BY passenger_id) = 1)"
+DISTINCT_SCORE = "(SELECT * FROM passenger_score QUALIFY row_number() OVER (PARTITION BY passenger_id) = 1)"
+TITLE_SQL = ("CASE WHEN name IS NULL OR regexp_extract(name, '(Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.)', 1) = '' "
+             "THEN 'No-Title' ELSE regexp_extract(name, '(Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.)', 1) END")
+DECK_SQL = "CASE WHEN cabin IS NULL THEN 'No-cabin' ELSE substr(cabin, 1, 1) END"
+
+PASSENGER_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in ('age', 'fare') else ''}) AS nulls, count(*) AS rows FROM passenger_train"
+    for c in ["passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "par_ch", "ticket", "fare",
+              "cabin", "embarked"])
+
+PASSENGER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if t == 'double' else ''}) AS non_null FROM passenger_score"
+    for i, (c, t) in enumerate([("passenger_id", "bigint"), ("pclass", "int"), ("name", "string"), ("sex", "string"),
+                                ("age", "double"), ("sib_sp", "int"), ("par_ch", "int"), ("ticket", "string"),
+                                ("fare", "double"), ("cabin", "string"), ("embarked", "string")]))
+
+EVENTS_COLUMN_PROFILE_SQL = "SELECT *, rows - non_null AS nulls FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if t == 'double' else ''}) AS non_null FROM events"
+    for i, (c, t) in enumerate([("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"),
+                                ("event_type", "string"), ("value", "double"), ("props", "string")])) + ")"
+
+PASSENGER_VALUE_COUNTS_SQL = f"""
+WITH p AS {DISTINCT_TRAIN},
+s AS (
+  SELECT 'pclass' AS column_name, CAST(pclass AS VARCHAR) AS value FROM p UNION ALL
+  SELECT 'sex', sex FROM p UNION ALL
+  SELECT 'sib_sp', CAST(sib_sp AS VARCHAR) FROM p UNION ALL
+  SELECT 'par_ch', CAST(par_ch AS VARCHAR) FROM p UNION ALL
+  SELECT 'embarked', embarked FROM p UNION ALL
+  SELECT 'cabin', cabin FROM p),
+c AS (SELECT column_name, value, count(*) AS rows FROM s GROUP BY ALL)
+SELECT column_name, value, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+PASSENGER_DISTINCT_VALUES_SQL = f"""
+WITH p AS {DISTINCT_TRAIN}
+SELECT DISTINCT * FROM (
+  SELECT 'sex' AS column_name, sex AS value FROM p UNION ALL
+  SELECT 'embarked', embarked FROM p UNION ALL
+  SELECT 'pclass', CAST(pclass AS VARCHAR) FROM p UNION ALL
+  SELECT 'title', {TITLE_SQL} FROM p UNION ALL
+  SELECT 'deck', {DECK_SQL} FROM p)
+"""
+
+PASSENGER_CATEGORY_BY_LABEL_SQL = f"""
+WITH p AS {DISTINCT_TRAIN},
+s AS (
+  SELECT 'pclass' AS feature, CAST(pclass AS VARCHAR) AS value, survived FROM p UNION ALL
+  SELECT 'sex', sex, survived FROM p UNION ALL
+  SELECT 'embarked', embarked, survived FROM p UNION ALL
+  SELECT 'sib_sp', CAST(sib_sp AS VARCHAR), survived FROM p UNION ALL
+  SELECT 'par_ch', CAST(par_ch AS VARCHAR), survived FROM p UNION ALL
+  SELECT 'accompanied', CASE WHEN coalesce(sib_sp, 0) + coalesce(par_ch, 0) >= 1 THEN '1' ELSE '0' END, survived FROM p UNION ALL
+  SELECT 'title', {TITLE_SQL}, survived FROM p UNION ALL
+  SELECT 'deck', {DECK_SQL}, survived FROM p),
+c AS (SELECT feature, value, survived, count(*) AS rows FROM s WHERE value IS NOT NULL GROUP BY ALL)
+SELECT feature, value, survived, rows,
+       rows / sum(rows) OVER (PARTITION BY feature) AS share,
+       sum(CASE WHEN survived = 1 THEN rows ELSE 0 END) OVER (PARTITION BY feature, value)
+         / sum(rows) OVER (PARTITION BY feature, value) AS positive_rate
+FROM c
+"""
+
+AGE_HISTOGRAM_BY_LABEL_SQL = f"""
+WITH k AS (SELECT age AS x, survived FROM {DISTINCT_TRAIN} WHERE age IS NOT NULL AND NOT isnan(age)),
+st AS (SELECT min(x) AS lo, (max(x) - min(x)) / 20 AS width, count(*) AS total FROM k),
+b AS (SELECT CASE WHEN width = 0 THEN 0 ELSE least(CAST(floor((x - lo) / width) AS INTEGER), 19) END AS bin,
+             survived, lo, width, total FROM k, st)
+SELECT bin, survived, any_value(lo) + bin * any_value(width) AS lower,
+       any_value(lo) + bin * any_value(width) + any_value(width) AS upper,
+       count(*) AS rows, count(*) / any_value(total) AS share
+FROM b GROUP BY bin, survived
+"""
+
+FARE_HISTOGRAM_BY_CLASS_SQL = f"""
+WITH k AS (SELECT pclass, fare AS x, survived FROM {DISTINCT_TRAIN}
+           WHERE fare IS NOT NULL AND NOT isnan(fare) AND fare < 300),
+st AS (SELECT pclass, min(x) AS lo, (max(x) - min(x)) / 10 AS width FROM k GROUP BY pclass),
+b AS (SELECT k.pclass, CASE WHEN width = 0 THEN 0 ELSE least(CAST(floor((x - lo) / width) AS INTEGER), 9) END AS bin,
+             survived, lo, width FROM k JOIN st USING (pclass))
+SELECT pclass, bin, survived, any_value(lo) + bin * any_value(width) AS lower,
+       any_value(lo) + bin * any_value(width) + any_value(width) AS upper, count(*) AS rows
+FROM b GROUP BY pclass, bin, survived
+"""
+
+RULES_SQL = """CASE
+  WHEN regexp_matches(name, 'Mme\\.|Ms\\.|Countess\\.|Lady\\.') THEN regexp_replace(name, 'Mme\\.|Ms\\.|Countess\\.|Lady\\.', 'Mrs.', 'g')
+  WHEN regexp_matches(name, 'Mlle\\.') THEN regexp_replace(name, 'Mlle\\.', 'Miss.', 'g')
+  WHEN regexp_matches(name, 'Don\\.|Major\\.|Sir\\.|Col\\.|Capt\\.') THEN regexp_replace(name, 'Don\\.|Major\\.|Sir\\.|Col\\.|Capt\\.', 'Mr.', 'g')
+  ELSE name END"""
+
+SURVIVAL_RATE_BY_TITLE_SQL = f"""
+WITH p AS (SELECT {RULES_SQL} AS name, survived FROM {DISTINCT_TRAIN}),
+t AS (SELECT CASE WHEN name IS NULL OR regexp_extract(name, '(Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.)', 1) = ''
+                  THEN 'No-Title.' ELSE regexp_extract(name, '(Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.)', 1) END AS title,
+             survived FROM p)
+SELECT title, count(*) AS passengers, count(*) FILTER (WHERE survived = 1) AS survivors,
+       count(*) FILTER (WHERE survived = 1) / count(*) AS rate
+FROM t GROUP BY title
+"""
+
+UNMATCHED_TITLES_SQL = f"""
+WITH n AS (SELECT passenger_id, name FROM {DISTINCT_TRAIN} UNION ALL SELECT passenger_id, name FROM {DISTINCT_SCORE})
+SELECT name, count(DISTINCT passenger_id) AS passengers FROM n
+WHERE name IS NOT NULL AND NOT regexp_matches(name, 'Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.')
+GROUP BY name
+"""
