@@ -79,13 +79,13 @@ class CategoryEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultP
             for i, c in enumerate(cols)])
         stacked = dataset.select(F.inline(pairs)).where(F.col("v").isNotNull())
         counts = stacked.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"), F.first("d").alias("d"))
-        # Guard the collect: the category table is bounded by maxCategories per column.
+        # Guard the collect: at most maxCategories per column may reach the driver.
         limit = self.getOrDefault(self.maxCategories)
-        sizes = {r["i"]: r["k"] for r in counts.groupBy("i").agg(F.count(F.lit(1)).alias("k")).collect()}
-        for i, k in sizes.items():
-            if k > limit:
-                raise ValueError(f"column {cols[i]} has {k} categories, above maxCategories={limit}")
-        rows = counts.collect()
+        rows = counts.limit(limit * len(cols) + 1).collect()
+        for i in range(len(cols)):
+            k = sum(1 for r in rows if r["i"] == i)
+            if k > limit or len(rows) > limit * len(cols):
+                raise ValueError(f"column {cols[i]} has more than maxCategories={limit} categories")
         cats = []
         for i in range(len(cols)):
             mine = [r for r in rows if r["i"] == i]

@@ -26,9 +26,17 @@ KEY = "passenger_id"
 
 
 @contextmanager
-def cached(df: DataFrame):
-    """Persist a frame for the duration of a fit, then release it."""
-    df = df.persist()
+def cached(df: DataFrame, rows_per_partition: int = 250_000):
+    """Persist a fitting frame, sized for iterative fits, then release it.
+
+    Iterative learners run one job per iteration; per-task overhead dominates
+    when a small table is spread thinly, so the frame is coalesced to about
+    ``rows_per_partition`` rows per partition (never more partitions than it
+    has).  Large tables keep one partition per that many rows.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    df = df.coalesce(parts).persist()
     try:
         yield df
     finally:
