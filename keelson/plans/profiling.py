@@ -95,7 +95,7 @@ def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
     names = (passengers(spark, folder, TRAIN).select("passenger_id", "name")
              .unionByName(passengers(spark, folder, SCORE).select("passenger_id", "name")))
     odd = names.where(F.col("name").isNotNull() & ~text.has_known_title("name"))
-    return (odd.dropDuplicates(["name", "passenger_id"])
+    return (odd.select("name", "passenger_id").distinct()
             .groupBy("name").agg(F.count(F.lit(1)).alias("passengers")))
 
 

@@ -85,3 +85,8 @@ p AS (SELECT CAST(v_id AS BIGINT) AS passenger_id, CAST(v_surv AS INTEGER) AS su
       FROM s WHERE status = 'valid')
 SELECT * FROM p
 QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY received_at DESC, upload_id DESC, line_no DESC) = 1"""
+
+STREAM_UPLOAD_COUNTS_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT upload_id, count(*) FILTER (WHERE status = 'valid') AS good,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected
+FROM s GROUP BY upload_id"""

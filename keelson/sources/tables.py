@@ -21,11 +21,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def distinct_by_key(df: DataFrame, keys: str | list[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows equal in the key are copies."""
+def distinct_by_key(df: DataFrame, keys: str | list[str], copies: bool = True) -> DataFrame:
+    """Keep one row per key.
+
+    When rows equal in the key are whole copies (the tables promise this),
+    ``distinct()`` gives the same rows and plans as a hash aggregate on the
+    row with map-side combine.  ``dropDuplicates(keys)`` would carry the other
+    columns in ``first()`` buffers, which for text columns forces a sort-based
+    aggregate -- a full sort of the table at scale.
+    """
     if isinstance(keys, str):
         keys = [keys]
-    return df.dropDuplicates(keys)
+    return df.distinct() if copies else df.dropDuplicates(keys)
 
 
 def passengers(spark: SparkSession, folder: str, name: str, key: str = "passenger_id") -> DataFrame:
