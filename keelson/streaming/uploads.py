@@ -106,6 +106,10 @@ def run_upload_counts(spark: SparkSession, source: str, output: str, checkpoint:
         counts = classified.groupBy("upload_id").agg(
             F.count_if(F.col("status") == "valid").alias("good"),
             F.count_if(F.col("status") == "rejected").alias("rejected"))
+        # A header adds a zero row, so a file with no data lines is reported too.
+        heads = batch.where(F.col("line_no") == 0).select(
+            "upload_id", F.lit(0).cast("long").alias("good"), F.lit(0).cast("long").alias("rejected"))
+        counts = counts.unionByName(heads)
         _write_part(counts, f"{output}/counts", batch_id)
         _write_part(classified.where(F.col("status") == "rejected")
                     .select("upload_id", "line_no", "reason", "line"), f"{output}/quarantine", batch_id)
