@@ -18,7 +18,7 @@ from keelson.functions import text
 from keelson.operators import features as feat
 from keelson.operators.encode import CategoryEncoder, Standardizer
 from keelson.operators.impute import FillImputer, IterativeImputer, RidgeImputer
-from keelson.sources.tables import passengers
+from keelson.sources.tables import FEATURE_COLUMNS, passengers
 
 TRAIN = "passenger_train"
 SCORE = "passenger_score"
@@ -44,33 +44,33 @@ def cached(df: DataFrame, rows_per_partition: int = 250_000):
 
 
 def fit_on_train(spark: SparkSession, folder: str, stages: list) -> PipelineModel:
-    with cached(passengers(spark, folder, TRAIN)) as train:
+    with cached(passengers(spark, folder, TRAIN, FEATURE_COLUMNS)) as train:
         return Pipeline(stages=stages).fit(train)
 
 
 def _scored(spark, folder, stages, cols) -> DataFrame:
     model = fit_on_train(spark, folder, stages)
-    return model.transform(passengers(spark, folder, SCORE)).select(KEY, *cols)
+    return model.transform(passengers(spark, folder, SCORE, FEATURE_COLUMNS)).select(KEY, *cols)
 
 
 def accompanied_flag(spark: SparkSession, folder: str) -> DataFrame:
     """1 for passengers travelling with any sibling, spouse, parent or child."""
-    return passengers(spark, folder, SCORE).select(KEY, text.accompanied().alias("accompanied"))
+    return passengers(spark, folder, SCORE, ["sib_sp", "par_ch"]).select(KEY, text.accompanied().alias("accompanied"))
 
 
 def normalized_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names after the ordered honorific rewrite rules."""
-    return passengers(spark, folder, SCORE).select(KEY, text.normalize_titles("name").alias("name_normalized"))
+    return passengers(spark, folder, SCORE, ["name"]).select(KEY, text.normalize_titles("name").alias("name_normalized"))
 
 
 def passenger_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Leftmost known title of each name, no rewriting, default No-Title."""
-    return passengers(spark, folder, SCORE).select(KEY, text.extract_title("name").alias("title"))
+    return passengers(spark, folder, SCORE, ["name"]).select(KEY, text.extract_title("name").alias("title"))
 
 
 def cabin_decks(spark: SparkSession, folder: str) -> DataFrame:
     """First character of the cabin, or No-cabin."""
-    return passengers(spark, folder, SCORE).select(KEY, text.deck("cabin").alias("deck"))
+    return passengers(spark, folder, SCORE, ["cabin"]).select(KEY, text.deck("cabin").alias("deck"))
 
 
 def port_mode_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,14 +143,14 @@ def ridge_age_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def extracted_features(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned feature table: port, flag, title, one-hot class and sex, filled age and fare."""
     model = fit_on_train(spark, folder, feat.extract_stages())
-    out = model.transform(passengers(spark, folder, SCORE)).select(KEY, *feat.EXTRACTED)
+    out = model.transform(passengers(spark, folder, SCORE, FEATURE_COLUMNS)).select(KEY, *feat.EXTRACTED)
     return feat.vectors_as_arrays(out, ["pclass_onehot", "sex_onehot"])
 
 
 def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model input vector (as an array) and its width."""
     model = fit_on_train(spark, folder, feat.indexed_stages(keep_label=False))
-    out = model.transform(passengers(spark, folder, SCORE))
+    out = model.transform(passengers(spark, folder, SCORE, FEATURE_COLUMNS))
     arr = F.col("features")
     from pyspark.ml.functions import vector_to_array
     return out.select(KEY, vector_to_array(arr).alias("features")).withColumn(
@@ -161,7 +161,7 @@ def dense_features(spark: SparkSession, folder: str) -> DataFrame:
     """The alternative recipe's model input vector (as an array) and its width."""
     from pyspark.ml.functions import vector_to_array
     model = fit_on_train(spark, folder, feat.dense_stages(keep_label=False))
-    out = model.transform(passengers(spark, folder, SCORE))
+    out = model.transform(passengers(spark, folder, SCORE, FEATURE_COLUMNS))
     return out.select(KEY, vector_to_array(F.col("features")).alias("features")).withColumn(
         "width", F.size("features"))
 

@@ -39,7 +39,7 @@ CATEGORICAL = ["pclass", "sex", "sib_sp", "par_ch", "embarked", "cabin"]
 
 def passenger_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency and rank of each value of the categorical columns."""
-    return profile.value_counts(passengers(spark, folder, TRAIN), CATEGORICAL)
+    return profile.value_counts(passengers(spark, folder, TRAIN, CATEGORICAL), CATEGORICAL)
 
 
 def explored_columns() -> dict:
@@ -54,7 +54,8 @@ def explored_columns() -> dict:
 
 def passenger_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of the columns and derived codes looked at before choosing features."""
-    return profile.distinct_values(passengers(spark, folder, TRAIN), explored_columns())
+    return profile.distinct_values(passengers(spark, folder, TRAIN, ["sex", "embarked", "pclass", "name", "cabin"]),
+                                   explored_columns())
 
 
 def passenger_category_by_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,36 +65,37 @@ def passenger_category_by_label(spark: SparkSession, folder: str) -> DataFrame:
         "sib_sp": F.col("sib_sp"), "par_ch": F.col("par_ch"),
         "accompanied": text.accompanied(), "title": text.extract_title("name"), "deck": text.deck("cabin"),
     }
-    return profile.category_by_label(passengers(spark, folder, TRAIN), feats, "survived")
+    cols = ["survived", "pclass", "sex", "embarked", "sib_sp", "par_ch", "name", "cabin"]
+    return profile.category_by_label(passengers(spark, folder, TRAIN, cols), feats, "survived")
 
 
 def age_histogram_by_label(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
     """Equal-width age histogram with shared edges, by label, as shares of all kept rows."""
-    return profile.histogram_by_label(passengers(spark, folder, TRAIN), "age", "survived", bins)
+    return profile.histogram_by_label(passengers(spark, folder, TRAIN, ["age", "survived"]), "age", "survived", bins)
 
 
 def fare_histogram_by_class(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Per class, fare histogram by label below 300, with per-class edges."""
-    return profile.faceted_distribution(passengers(spark, folder, TRAIN), "pclass", "fare", "survived",
+    return profile.faceted_distribution(passengers(spark, folder, TRAIN, ["pclass", "fare", "survived"]), "pclass", "fare", "survived",
                                         bins=bins, upper_cut=300.0)
 
 
 def fare_quantiles_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate fare quartiles and IQR per class (rank error well under 1%)."""
-    return profile.quantiles_by_group(passengers(spark, folder, TRAIN), "pclass", "fare")
+    return profile.quantiles_by_group(passengers(spark, folder, TRAIN, ["pclass", "fare"]), "pclass", "fare")
 
 
 def survival_rate_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Survival rate per title after the honorific rewrite rules."""
-    df = passengers(spark, folder, TRAIN)
+    df = passengers(spark, folder, TRAIN, ["name", "survived"])
     title = text.extract_title("name", default=text.DEFAULT_TITLE_DOTTED, rules=True)
     return profile.rate_by_group(df, title, "survived", "title")
 
 
 def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Names with no known title token, with the passengers carrying each."""
-    names = (passengers(spark, folder, TRAIN).select("passenger_id", "name")
-             .unionByName(passengers(spark, folder, SCORE).select("passenger_id", "name")))
+    names = (passengers(spark, folder, TRAIN, ["name"])
+             .unionByName(passengers(spark, folder, SCORE, ["name"])))
     odd = names.where(F.col("name").isNotNull() & ~text.has_known_title("name"))
     return (odd.select("name", "passenger_id").distinct()
             .groupBy("name").agg(F.count(F.lit(1)).alias("passengers")))

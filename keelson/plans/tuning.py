@@ -29,10 +29,10 @@ def candidate_win_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_folds(spark: SparkSession, folder: str, k: int = 3, seed: int = FOLD_SEED) -> DataFrame:
     """Three folds from a seeded hash of the passenger key."""
-    return passengers(spark, folder, "passenger_train").select(KEY, folds.hash_fold(KEY, k, seed).alias("fold"))
+    return passengers(spark, folder, "passenger_train", [KEY]).select(KEY, folds.hash_fold(KEY, k, seed).alias("fold"))
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five folds keeping the label balance: rank by key within label, modulo k."""
-    df = passengers(spark, folder, "passenger_train").select(KEY, "survived")
+    df = passengers(spark, folder, "passenger_train", [KEY, "survived"])
     return folds.stratified_folds(df, KEY, "survived", k).select(KEY, "survived", "fold")

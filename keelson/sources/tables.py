@@ -35,6 +35,20 @@ def distinct_by_key(df: DataFrame, keys: str | list[str], copies: bool = True) -
     return df.distinct() if copies else df.dropDuplicates(keys)
 
 
-def passengers(spark: SparkSession, folder: str, name: str, key: str = "passenger_id") -> DataFrame:
-    """A passenger table with repeated exports collapsed to one row per key."""
-    return distinct_by_key(read_table(spark, folder, name), key)
+# Columns the feature recipes read (ticket and cabin are not model inputs).
+FEATURE_COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "par_ch", "fare", "embarked"]
+
+
+def passengers(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
+               key: str = "passenger_id") -> DataFrame:
+    """A passenger table with repeated exports collapsed to one row per key.
+
+    With ``columns``, only those (and the key) are read: rows equal in the key
+    are copies, so de-duplicating the projection gives the same passengers,
+    and the scan reads just those columns.
+    """
+    df = read_table(spark, folder, name)
+    if columns is not None:
+        wanted = [key] + [c for c in columns if c != key and c in df.columns]
+        df = df.select(*wanted)
+    return distinct_by_key(df, key)
