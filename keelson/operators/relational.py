@@ -1,0 +1,115 @@
+"""Relational building blocks used by the jobs, stated once with their rules.
+
+These are the projections, filters, joins, sorts and unions the recipes
+need, written so that column names are parameters and Catalyst can push the
+filters and projections into the scans.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The listed columns that exist, in the listed order (an absent label is skipped)."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])
+
+
+def split_by_missing(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """(rows where the column is missing, rows where it is present)."""
+    c = F.col(column)
+    return df.where(c.isNull()), df.where(c.isNotNull())
+
+
+def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Drop rows with a null in the given columns (all columns when None)."""
+    return df.na.drop(how="any", subset=subset)
+
+
+def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace nulls in each named column with a constant."""
+    return df.na.fill(values)
+
+
+def where_equals_below(df: DataFrame, equals: dict[str, object], below: dict[str, float]) -> DataFrame:
+    """Rows whose columns equal the given values and stay below the given limits."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, v in below.items():
+        cond = cond & (F.col(c) < F.lit(v))
+    return df.where(cond)
+
+
+def merge_predictions(tables: dict[str, DataFrame], key: str, keep_first: list[str] | None = None) -> DataFrame:
+    """Inner join of prediction tables on the key, prefixing each table's columns with its name.
+
+    ``keep_first`` names columns (such as the label) taken unprefixed from the
+    first table.  Each join is an equi-join on the key, so Spark co-partitions
+    the sides or broadcasts a small one at run time.
+    """
+    keep_first = keep_first or []
+    out = None
+    for i, (name, df) in enumerate(tables.items()):
+        cols = [F.col(key)] + [F.col(c).alias(f"{name}_{c}") for c in df.columns if c != key and c not in keep_first]
+        if i == 0:
+            cols += [F.col(c) for c in keep_first if c in df.columns]
+        part = df.select(*cols)
+        out = part if out is None else out.join(part, key, "inner")
+    return out
+
+
+def attach_by_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Add another table's columns to each row by key (left join; unmatched rows get nulls)."""
+    return df.join(other, key, "left")
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    return df.orderBy(F.col(key).asc())
+
+
+def top_value(df: DataFrame, column: str):
+    """Most frequent non-null value, ties to the smallest; None for an all-null column."""
+    row = (df.where(F.col(column).isNotNull()).groupBy(column).count()
+           .orderBy(F.desc("count"), F.asc(column)).limit(1).collect())
+    return row[0][column] if row else None
+
+
+def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first n rows by key: a repeatable head."""
+    return df.orderBy(key).limit(n)
+
+
+def union_rows(parts: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def array_reduce(columns: list[str], how: str) -> Column:
+    """Mean, maximum or minimum across columns packed as an array."""
+    arr = F.array(*[F.col(c).cast("double") for c in columns])
+    if how == "max":
+        return F.array_max(arr)
+    if how == "min":
+        return F.array_min(arr)
+    if how == "mean":
+        return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
+    raise ValueError(f"unknown reduction {how!r}")
+
+
+def function_stage(fn: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A caller's table-to-table function as a step: apply with ``df.transform(step)``."""
+    return fn
+
+
+def sql_stage(statement: str) -> SQLTransformer:
+    """A saveable pipeline step from a SQL statement over ``__THIS__``."""
+    return SQLTransformer(statement=statement)

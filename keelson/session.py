@@ -24,11 +24,17 @@ def build_session(
     app_name: str = "keelson",
     shuffle_partitions: int = 8,
     extra: dict | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session tuned for the library: AQE on, UTC clock, UI off."""
+    """A session tuned for the library: AQE on, UTC clock, UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); on a cluster the submit command sets it.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
