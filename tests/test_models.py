@@ -77,3 +77,24 @@ def test_vote_stage_on_fixed_probabilities(spark):
     assert out[0]["survived"] == 0 and abs(out[0]["confidence"] - 0.95) < 1e-12 and out[0]["soft_vote"] == 1
     two = VoteStage(members=["a", "b"]).transform(df).collect()
     assert two[1]["survived"] == 1 and two[1]["soft_vote"] == 0
+
+
+def test_fold_state_ignores_held_out_rows(spark, sf01):
+    from keelson.operators.folds import stratified_folds
+    from keelson.operators.selection import fit_fold_features
+    train = passengers(spark, sf01, "passenger_train", ["passenger_id", "survived", "pclass", "name", "sex", "age",
+                                                          "sib_sp", "par_ch", "fare", "embarked"])
+    data = stratified_folds(train, "passenger_id", "survived", 5)
+    # Held-out rows of fold 0 altered: ages, fares and ports changed.
+    altered = data.withColumn("age", F.when(F.col("fold") == 0, F.lit(99.0)).otherwise(F.col("age"))) \
+        .withColumn("fare", F.when(F.col("fold") == 0, F.lit(1e6)).otherwise(F.col("fare"))) \
+        .withColumn("embarked", F.when(F.col("fold") == 0, F.lit("Q")).otherwise(F.col("embarked")))
+
+    def state(df):
+        model = fit_fold_features(df, "fold", 0, feat.indexed_stages)
+        return [sorted((p.name, repr(v)) for p, v in s.extractParamMap().items()) for s in model.stages]
+
+    assert state(data) == state(altered)
+    # The same change on a training fold does move the fitted state.
+    moved = data.withColumn("fare", F.when(F.col("fold") == 1, F.lit(1e6)).otherwise(F.col("fare")))
+    assert state(data) != state(moved)
