@@ -34,13 +34,14 @@ def cached(df: DataFrame, rows_per_partition: int = 250_000):
     ``rows_per_partition`` rows per partition (never more partitions than it
     has).  Large tables keep one partition per that many rows.
     """
-    n = df.count()
+    base = df.persist()
+    n = base.count()
     parts = max(1, -(-n // rows_per_partition))
-    df = df.coalesce(parts).persist()
+    # Coalescing cached partitions is a narrow step: nothing is read twice.
     try:
-        yield df
+        yield base.coalesce(parts)
     finally:
-        df.unpersist()
+        base.unpersist()
 
 
 def fit_on_train(spark: SparkSession, folder: str, stages: list) -> PipelineModel:
