@@ -98,3 +98,14 @@ def test_fold_state_ignores_held_out_rows(spark, sf01):
     # The same change on a training fold does move the fitted state.
     moved = data.withColumn("fare", F.when(F.col("fold") == 1, F.lit(1e6)).otherwise(F.col("fare")))
     assert state(data) != state(moved)
+
+
+def test_scoring_plan_is_a_projection(spark, sf001):
+    from keelson.sources.tables import read_table
+    train = passengers(spark, sf001, "passenger_train")
+    members = {"gbt": {"maxIter": 5}, "rf": {"numTrees": 5}, "mlp": {"hiddenLayers": [8], "maxIter": 5}}
+    model = fit_voting_ensemble(train, feat.indexed_stages(), members)
+    scored = model.transform(read_table(spark, sf001, "passenger_score"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    for word in ("Exchange", "Join", "Python"):
+        assert word not in plan, plan
