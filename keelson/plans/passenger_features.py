@@ -26,17 +26,19 @@ KEY = "passenger_id"
 
 
 @contextmanager
-def cached(df: DataFrame, rows_per_partition: int = 250_000):
+def cached(df: DataFrame, rows_per_partition: int = 5_000):
     """Persist a fitting frame, sized for iterative fits, then release it.
 
-    Iterative learners run one job per iteration; per-task overhead dominates
-    when a small table is spread thinly, so the frame is coalesced to about
-    ``rows_per_partition`` rows per partition (never more partitions than it
-    has).  Large tables keep one partition per that many rows.
+    Iterative learners run one job per iteration: per-task overhead dominates
+    when a small table is spread thinly, while per-task compute dominates when
+    a large one is packed into few tasks.  The frame is coalesced to about
+    ``rows_per_partition`` rows per partition, at most four partitions per
+    core of the cluster and never more than it already has.
     """
     base = df.persist()
     n = base.count()
-    parts = max(1, -(-n // rows_per_partition))
+    cap = 4 * base.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(1, -(-n // rows_per_partition)), max(cap, 1))
     # Coalescing cached partitions is a narrow step: nothing is read twice.
     try:
         yield base.coalesce(parts)
