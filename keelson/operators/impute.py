@@ -48,18 +48,26 @@ class FillImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
     def _fit(self, dataset: DataFrame) -> "FillImputerModel":
         cols = list(self.getInputCols())
         strategy = self.getOrDefault(self.strategy)
-        aggs = []
-        for i, c in enumerate(cols):
-            x = _clean(F.col(c), dataset.schema[c].dataType)
-            aggs.append((F.avg(x) if strategy == "mean" else F.mode(x, True)).alias(f"f{i}"))
-        row = dataset.agg(*aggs).first()
-        values = []
-        for i, c in enumerate(cols):
-            v = row[f"f{i}"]
+        if strategy == "mean":
+            row = dataset.agg(*[F.avg(_clean(F.col(c), dataset.schema[c].dataType)).alias(f"f{i}")
+                                for i, c in enumerate(cols)]).first()
+            found = [row[f"f{i}"] for i in range(len(cols))]
+        else:
+            found = [self._mode(dataset, c) for c in cols]
+        for c, v in zip(cols, found):
             if v is None:
                 raise ValueError(f"cannot fill {c}: it has no value in the fitting rows")
-            values.append(v)
-        return self._copyValues(FillImputerModel(fillValues=values))
+        return self._copyValues(FillImputerModel(fillValues=found))
+
+    @staticmethod
+    def _mode(dataset: DataFrame, c: str):
+        """Most frequent value, ties to the smallest: counts per value (a distributed
+        aggregate), then a top-1 that keeps one candidate per partition, so a
+        column with many distinct values never lands in one task."""
+        x = _clean(F.col(c), dataset.schema[c].dataType).alias("v")
+        top = (dataset.select(x).where(F.col("v").isNotNull()).groupBy("v").count()
+               .orderBy(F.desc("count"), F.asc("v")).limit(1).collect())
+        return top[0]["v"] if top else None
 
 
 class FillImputerModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
