@@ -109,3 +109,18 @@ def test_scoring_plan_is_a_projection(spark, sf001):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     for word in ("Exchange", "Join", "Python"):
         assert word not in plan, plan
+
+
+def test_voting_ensemble_job_laws(spark, sf01, scratch_dir):
+    from keelson.plans import ensemble_jobs as E
+    from keelson.sources.tables import table_path
+    out = os.path.join(scratch_dir, "ensemble-job")
+    scored = E.train_and_score(spark, table_path(sf01, "passenger_train"), table_path(sf01, "passenger_score"), out)
+    rows = scored.collect()
+    keys = passengers(spark, sf01, "passenger_score", ["passenger_id"]).count()
+    assert len(rows) == keys == len({r["passenger_id"] for r in rows})
+    rate = passengers(spark, sf01, "passenger_train", ["survived"]).agg(F.avg("survived")).first()[0]
+    assert abs(sum(r["survived"] for r in rows) / len(rows) - rate) <= 0.1
+    written = spark.read.option("header", True).csv(os.path.join(out, "predictions"))
+    assert written.columns == ["PassengerId", "Survived"] and written.count() == keys
+    assert PipelineModel.load(os.path.join(out, "model")) is not None
