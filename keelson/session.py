@@ -67,8 +67,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(current)
         return current
     local = tempfile.mkdtemp(prefix="keelson-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, local)
+    except Exception:
+        # Some deployments refuse runtime changes of core settings; the
+        # context's checkpoint directory above is what checkpoint() uses.
+        pass
     return spark.sparkContext.getCheckpointDir() or local
 
 
