@@ -50,8 +50,14 @@ def _read_parts(spark: SparkSession, path: str, schema: str, before: int | None
 
 
 def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows under batch_id=<id>, replacing only that batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write one batch's rows under batch_id=<id>, replacing only that batch.
+
+    A micro-batch arrives split into as many partitions as the stream keeps
+    state partitions; its small side outputs are written by at most one task
+    per core instead of one tiny file per state partition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    (df.coalesce(max(1, cores)).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
