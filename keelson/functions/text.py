@@ -22,8 +22,8 @@ TITLE_RULES = [
     (["Don.", "Major.", "Sir.", "Col.", "Capt."], "Mr."),
 ]
 
-# Default title for names without a known token: the cluster job's text and
-# the single-machine recipe's text.
+# Default title for names without a known token, as the ``indexed`` and the
+# ``dense`` feature presets spell it.
 DEFAULT_TITLE = "No-Title"
 DEFAULT_TITLE_DOTTED = "No-Title."
 

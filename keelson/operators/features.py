@@ -1,11 +1,11 @@
 """Feature preparation recipes, built from a column specification.
 
-Two presets reproduce the two published recipes for the passenger table:
+Two presets for the passenger table:
 
-* ``indexed`` (cluster job): title without rewriting, most-frequent port,
+* ``indexed``: title without rewriting, most-frequent port,
   mean fare, ridge-imputed age, frequency-ordered one-hot codes with an
   unseen slot, party flag as two slots, sample-deviation scaling.
-* ``dense`` (single-machine recipe): title rules, sorted one-hot codes that
+* ``dense``: title rules, sorted one-hot codes that
   ignore unseen values, most-frequent port and fare, iteratively imputed
   age, population-deviation scaling.
 
