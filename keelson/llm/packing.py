@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.tables import read_table, staged, text_or_empty
+from keelson.llm.word_memo import WordMemo, in_slices
 
 SEQUENCE_TOKENS = 4096
 #: The token that ends every document.
@@ -30,8 +31,10 @@ END_TOKEN = 1
 OPEN_SEQUENCES = 1024
 #: Pieces packed by one task, on average.
 PIECES_PER_TASK = 50_000
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a task remembers at least.
+REMEMBERED_WORDS = 500_000
+#: New words encoded in one call.
+WORDS_TOGETHER = 256
 _STOP_AFTER_LETTER = re.compile(r"[.,](?<=[^\W\d_].)").sub
 
 
@@ -57,28 +60,45 @@ class WordEncoder:
         self.by_word = ids(["Ab c\nd"]) == [b"".join(ids(["Ab", "c", "d"]))] and ids([""]) == [b""]
         self.any_case = ids(["ABÉ"]) == ids(["abé"])
         self.splits_stops = ids(["ab., c"]) == ids(["ab ., c"])
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known = WordMemo(self._word_ids, REMEMBERED_WORDS)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of single words; runs of plain ones are encoded together and cut at word ends."""
+        words.sort(key=str.isalpha)
+        plain = sum(map(str.isalpha, words)) if self.ends.any() else 0
+        found = self._ids(words[:len(words) - plain])
+        for i in range(len(words) - plain, len(words), WORDS_TOGETHER):
+            run = words[i:i + WORDS_TOGETHER]
+            ids = self._ids([" ".join(run)])[0]
+            cuts = (4 * np.flatnonzero(self.ends[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            found += ([ids[a:b] for a, b in zip([0] + cuts, cuts)] if len(cuts) == len(run) else self._ids(run))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        words = []
-        for text in texts:
-            if self.any_case:
-                # Lower case by single letters: a final sigma has no form of its own here.
-                text = text.replace("Σ", "σ").lower()
-            if self.splits_stops:
-                text = _STOP_AFTER_LETTER(r" \g<0>", text)
-            words.append(text.replace("\n", " ").split(" "))
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        found = []
+        for some in in_slices(texts):
+            words = []
+            for text in some:
+                if self.any_case:
+                    # Lower case by single letters: a final sigma has no form of its own here.
+                    text = text.replace("Σ", "σ").lower()
+                if self.splits_stops:
+                    text = _STOP_AFTER_LETTER(r" \g<0>", text)
+                words.append(text.replace("\n", " ").split(" "))
+            known = self.known(words)
+            found += [b"".join(map(known, w)) for w in words]
+        return found
 
 
 def encode_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.tables import read_table, text_or_empty
+from keelson.llm.word_memo import WordMemo, in_slices
 from keelson.session import fresh_path, path_exists
 
-#: Words whose counts a task remembers before it starts afresh.
+#: Words whose counts a task remembers at least.
 REMEMBERED_WORDS = 400_000
 
 
@@ -43,24 +44,24 @@ class PieceCounter:
         self.encoder = _piece_processor(model)
         pieces = (self.encoder.id_to_piece(i) for i in range(self.encoder.get_piece_size()))
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces) and self._keeps_spaces()
-        self.known: dict[str, int] = {}
+        self.known = WordMemo(lambda words: list(map(len, self.encoder.encode(words, num_threads=1))), REMEMBERED_WORDS)
 
     def _keeps_spaces(self) -> bool:
         return len(self.encoder.encode("a  b", out_type=str)) > len(self.encoder.encode("a b", out_type=str))
 
     def count(self, texts: list[str]) -> list[int]:
-        whole = [i for i, t in enumerate(texts)
-                 if not self.by_word or "  " in t or t[:1] == " " or t[-1:] == " " or "▁" in t]
-        words = [t.split(" ") for t in texts]
-        for i in whole:
-            words[i] = []
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, map(len, self.encoder.encode(new, num_threads=1))))
-        counts = [sum(map(self.known.__getitem__, w)) for w in words]
-        for i, ids in zip(whole, self.encoder.encode([texts[i] for i in whole], num_threads=1)):
-            counts[i] = len(ids)
+        counts = []
+        for some in in_slices(texts):
+            whole = [i for i, t in enumerate(some)
+                     if not self.by_word or "  " in t or t[:1] == " " or t[-1:] == " " or "▁" in t]
+            words = [t.split(" ") for t in some]
+            for i in whole:
+                words[i] = []
+            known = self.known(words)
+            found = [sum(map(known, w)) for w in words]
+            for i, ids in zip(whole, self.encoder.encode([some[i] for i in whole], num_threads=1)):
+                found[i] = len(ids)
+            counts += found
         return counts
 
 
