@@ -93,7 +93,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", of(text_or_empty()).alias("fingerprint"))
 
 
-def in_descending_runs(docs: DataFrame, rows_per_run: int = 1000) -> DataFrame:
+def in_descending_runs(docs: DataFrame, rows_per_run: int = 2000) -> DataFrame:
     """Rows dealt into runs of neighbouring ids, each run followed by the row after it.
 
     The id at the top of each run is also sent to the run above (and the very
@@ -127,7 +127,7 @@ def in_descending_runs(docs: DataFrame, rows_per_run: int = 1000) -> DataFrame:
     return (keyed.withColumn("at", F.explode(runs_of("key")))
             .withColumn("follower", F.col("at") < 0)
             .withColumn("run", F.when(F.col("at") < 0, F.bitwise_not("at")).otherwise(F.col("at")))
-            .repartition("run")
+            .repartition(runs, "run")
             .sortWithinPartitions("run", "follower", F.desc("key"), F.xxhash64("text"))
             .select("run", "follower", "doc_id", "text"))
 
