@@ -30,9 +30,11 @@ MOST_HASHES = 128
 #: Distinct texts of one bucket in a block; a task compares two blocks at a time.
 BLOCK = 512
 _WORDS = re.compile(r"\w+").findall
-_CHUNK = 8192
+#: Shingles hashed and texts returned at a time.
+_CHUNK = 4096
+_ROWS = 1000
 #: Columns of a block's shingle table held at a time.
-_COLUMNS = 16384
+_COLUMNS = 8192
 
 
 def banding(similarity: float, recall: float, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -91,7 +93,7 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """row_id, doc_id, digest of the shingle set, its band hashes and the set itself."""
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = MinHasher(bands, rows)
-        for batch in batches:
+        for batch in (b[i:i + _ROWS] for b in batches for i in range(0, len(b), _ROWS)):
             sets = [shingle_set(t) for t in batch["text"]]
             yield pd.DataFrame({
                 "row_id": batch["row_id"], "doc_id": batch["doc_id"].astype("Int64"),
