@@ -25,34 +25,26 @@ class BlockLinks:
         self.links = np.zeros(len(ids), dtype=np.int64)
         self.parent = np.arange(len(ids))
 
-    def _root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
+    def _flatten(self) -> None:
+        while (self.parent[self.parent] != self.parent).any():
+            self.parent = self.parent[self.parent]
 
     def add(self, rows: np.ndarray, columns: np.ndarray) -> None:
         """Take in the links (rows[i], columns[i]), each pair once."""
         np.add.at(self.links, rows, self.copies[columns])
         np.add.at(self.links, columns, self.copies[rows])
-        # Only links between groups matter for the forest; their number falls fast.
         while len(rows):
+            # Each group joins the lowest one it is linked to; links within a group are done.
             a, b = self.parent[rows], self.parent[columns]
-            while True:
-                up = self.parent[a], self.parent[b]
-                if (up[0] == a).all() and (up[1] == b).all():
-                    break
-                a, b = up
             apart = a != b
             rows, columns, a, b = rows[apart], columns[apart], a[apart], b[apart]
-            for x, y in dict(zip(np.maximum(a, b).tolist(), np.minimum(a, b).tolist())).items():
-                x, y = self._root(x), self._root(y)
-                self.parent[max(x, y)] = min(x, y)
+            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
+            self._flatten()
 
     def frame(self) -> pd.DataFrame:
         linked = np.flatnonzero(self.links)
-        roots = [self._root(i) for i in linked.tolist()]
-        return pd.DataFrame({"id": self.ids[linked], "links": self.links[linked], "neighbour": self.ids[roots]})
+        return pd.DataFrame({"id": self.ids[linked], "links": self.links[linked],
+                             "neighbour": self.ids[self.parent[linked]]})
 
 
 def grouped_items(items: DataFrame, found: DataFrame, key: str) -> DataFrame:

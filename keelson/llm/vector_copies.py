@@ -119,7 +119,10 @@ def link_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, lines: int =
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("class", "copies", "embedding", "block", "label", "width",
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    found = dealt.groupBy("label", "width", "low", "high").applyInPandas(
+    # Rows are dealt by pair of blocks: left to itself, the join above would keep a label in one task.
+    tasks = sizes.agg(F.sum(F.expr("blocks * (blocks + 1) div 2"))).first()[0] or 1
+    pair = ["label", "width", "low", "high"]
+    found = dealt.repartition(tasks, *pair).groupBy(*pair).applyInPandas(
         _compare_blocks(cosine, lines, recall, collision), LINK_SCHEMA)
     classes = distinct.select("label", "embedding", "class")
     items = (good.join(classes, ["label", "embedding"]).select("vec_id", "class")
