@@ -184,7 +184,10 @@ def group_texts(docs: DataFrame, key: str = "doc_id", similarity: float = LEAST_
     places = (sketched.select("row_id", "bands").join(firsts.select("row_id"), "row_id")
               .select("row_id", F.posexplode("bands").alias("band", "bucket")))
     places = staged(places, "bands")
-    full = (places.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Of buckets with the same members the one of the lowest band is enough, as pairs count where they first meet.
+    full = (places.groupBy("band", "bucket")
+            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("row_id")).alias("members")).where("size > 1")
+            .groupBy("size", "members").agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
             .select("band", "bucket", F.ceil(F.col("size") / block).cast("int").alias("blocks")))
     meeting = places.join(full, ["band", "bucket"]).groupBy("row_id").agg(
         F.collect_list(F.struct("band", "bucket", "blocks")).alias("at"))  # at most one per band
