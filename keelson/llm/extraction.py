@@ -19,7 +19,7 @@ from keelson.llm.block_labeller import BlockLabeller, Encoded
 from keelson.llm.page_blocks import Block, page_blocks
 from keelson.llm.tables import read_table
 
-#: Pages whose text fills the layouts, lowest hash of the url first.
+#: Pages whose text fills the layouts, lowest hash of page_id first.
 SAMPLED_PAGES = 300
 LAYOUTS = 1500
 
@@ -139,8 +139,9 @@ def extract_pages(pages: DataFrame, sampled: int = SAMPLED_PAGES, layouts: int =
     A null or empty page gives an empty text, and so does one without an
     article.  Repeated rows are extracted each; an empty table gives no rows.
     """
-    sample = (pages.where("html is not null").orderBy(F.xxhash64("url", "page_id"), "page_id")
-              .limit(sampled).select("html").collect())
+    picked = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sampled)
+    sample = (pages.where("html is not null").join(F.broadcast(picked.distinct()), "page_id")
+              .select("html").limit(sampled).collect())
     model = pages.sparkSession.sparkContext.broadcast(train_labeller([r["html"] for r in sample], layouts).w)
 
     @F.pandas_udf("string")
