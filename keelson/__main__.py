@@ -1,8 +1,9 @@
-"""Command line for spark-submit: train the voting ensemble and score a table.
+"""Command line: train the voting ensemble and score a table.
 
-    spark-submit --py-files keelson.zip -m keelson TRAIN SCORE OUTPUT [--tuning --grid GRID]
+    python -m keelson TRAIN SCORE OUTPUT [--tuning --grid GRID]
+    spark-submit --py-files keelson.zip keelson/__main__.py TRAIN SCORE OUTPUT [--tuning --grid GRID]
 
-Arguments are Parquet paths for the labelled and unlabelled passengers, the
+Arguments are Parquet paths, or CSV files by their ending, for the labelled and unlabelled passengers, the
 output folder (model, predictions and tuning report are written under it),
 and whether to tune each member over its grid first.
 """

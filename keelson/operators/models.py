@@ -65,7 +65,7 @@ class Perceptron(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSe
     def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction",
                  hiddenLayers=(100,), solver="l-bfgs", maxIter=100, stepSize=0.03, seed=SEED, classes=2):
         super().__init__()
-        self._setDefault(hiddenLayers=[100], solver="l-bfgs", maxIter=100, stepSize=0.03, classes=2)
+        self._setDefault(hiddenLayers=[100], solver="l-bfgs", maxIter=100, stepSize=0.03, classes=2, seed=SEED)
         kwargs = dict(self._input_kwargs)
         if "hiddenLayers" in kwargs:
             kwargs["hiddenLayers"] = list(kwargs["hiddenLayers"])
@@ -124,7 +124,7 @@ class SigmoidKernelMap(Estimator, HasFeaturesCol, HasSeed, DefaultParamsReadable
     def __init__(self, featuresCol="features", keyCol="id", landmarks=200, outputCol="kernel_features",
                  coef0=0.0, seed=SEED):
         super().__init__()
-        self._setDefault(landmarks=200, outputCol="kernel_features", coef0=0.0)
+        self._setDefault(landmarks=200, outputCol="kernel_features", coef0=0.0, seed=SEED)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "SigmoidKernelMapModel":
@@ -180,6 +180,7 @@ class RateBaseline(Estimator, HasLabelCol, HasPredictionCol, HasSeed, DefaultPar
     @keyword_only
     def __init__(self, labelCol="label", predictionCol="prediction", keyCol="id", seed=SEED):
         super().__init__()
+        self._setDefault(seed=SEED)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "RateBaselineModel":
@@ -243,6 +244,8 @@ def grid_params(family: str, raw: dict[str, str]) -> dict:
             continue
         else:
             out[k] = v
+    if family == "mlp" and "stepSize" in out:
+        out.setdefault("solver", "gd")  # the quasi-Newton solver ignores the step size
     if family == "rf" and out.get("featureSubsetStrategy") == "1.0":
         out["featureSubsetStrategy"] = "all"
     return out

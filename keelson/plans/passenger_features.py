@@ -32,13 +32,12 @@ def cached(df: DataFrame, rows_per_partition: int = 5_000):
     Iterative learners run one job per iteration: per-task overhead dominates
     when a small table is spread thinly, while per-task compute dominates when
     a large one is packed into few tasks.  The frame is coalesced to about
-    ``rows_per_partition`` rows per partition, at most four partitions per
-    core of the cluster and never more than it already has.
+    ``rows_per_partition`` rows per partition, whatever the cluster's size, so
+    that seeded learners see the same partitions everywhere.
     """
     base = df.persist()
     n = base.count()
-    cap = 4 * base.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(1, -(-n // rows_per_partition)), max(cap, 1))
+    parts = max(1, -(-n // rows_per_partition))
     # Coalescing cached partitions is a narrow step: nothing is read twice.
     try:
         yield base.coalesce(parts)

@@ -3,8 +3,8 @@
 Jobs never invent machine-local scratch paths on a cluster: checkpoints and
 job outputs live under the folder the cluster names in
 ``spark.checkpoint.dir`` (or ``spark.keelson.workDir`` when a deployment wants
-outputs elsewhere).  Only when neither is set -- a laptop or a test run -- is a
-fresh temporary folder created and recorded in the session.
+outputs elsewhere).  Only a local master may leave both unset; it gets a fresh
+temporary folder, recorded in the session.  A cluster without either is refused.
 """
 
 from __future__ import annotations
@@ -66,6 +66,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="keelson-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     try:

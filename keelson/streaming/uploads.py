@@ -53,11 +53,9 @@ def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows under batch_id=<id>, replacing only that batch.
 
     A micro-batch arrives split into as many partitions as the stream keeps
-    state partitions; its small side outputs are written by at most one task
-    per core instead of one tiny file per state partition.
+    state partitions; rows are rebalanced into files of a fair size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    (df.coalesce(max(1, cores)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
@@ -107,6 +105,7 @@ def run_upload_counts(spark: SparkSession, source: str, output: str, checkpoint:
     lines = _BatchLines(output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used several times; unpersisted, each use repeats the state step
         ready = lines.ready_lines(batch, batch_id)
         classified = uploads.classify(ready).persist()
         counts = classified.groupBy("upload_id").agg(
@@ -120,6 +119,7 @@ def run_upload_counts(spark: SparkSession, source: str, output: str, checkpoint:
         _write_part(classified.where(F.col("status") == "rejected")
                     .select("upload_id", "line_no", "reason", "line"), f"{output}/quarantine", batch_id)
         classified.unpersist()
+        batch.unpersist()
 
     writer = _line_stream(spark, source, max_files).writeStream.foreachBatch(handle) \
         .option("checkpointLocation", checkpoint)
@@ -148,6 +148,7 @@ def run_upload_scoring(spark: SparkSession, source: str, model_path: str, output
         if not path_exists(spark_, model_path):
             raise RuntimeError(f"model not trained: no model stored at {model_path}")
         model = PipelineModel.load(model_path)
+        batch = batch.persist()
         ready = lines.ready_lines(batch.where(F.col("kind") == "predict"), batch_id)
         classified = uploads.classify(ready).persist()
         good = classified.where(F.col("status") == "valid").select(*uploads.PARSED_COLUMNS)
@@ -157,6 +158,7 @@ def run_upload_scoring(spark: SparkSession, source: str, model_path: str, output
         _write_part(classified.where(F.col("status") == "rejected")
                     .select("upload_id", "line_no", "reason", "line"), f"{output}/quarantine", batch_id)
         classified.unpersist()
+        batch.unpersist()
 
     writer = _line_stream(spark, source, max_files).writeStream.foreachBatch(handle) \
         .option("checkpointLocation", checkpoint)
