@@ -55,7 +55,7 @@ def rebalanced_map(current: dict[int, int], sizes: Iterable[tuple[int, int, int]
     """Edit a map for new sizes or another shard count, moving few slots.
 
     Slots new to the map and those of removed shards go to the emptiest shard.
-    Then slots leave shards above (1 + tolerance) times the mean until none is.
+    Shards above (1 + tolerance) times the mean give slots away down to the mean.
     """
     size = {slot: s for slot, s, _ in sizes}
     placed = {slot: shard for slot, shard in current.items() if shard < shards}
@@ -64,13 +64,11 @@ def rebalanced_map(current: dict[int, int], sizes: Iterable[tuple[int, int, int]
     for slot, shard in placed.items():
         load[shard] += size.get(slot, 0)
         members[shard].append(slot)
-    limit = (1 + tolerance) * sum(size.values()) / shards
+    mean = sum(size.values()) / shards
     loose = [slot for slot in size.keys() | current.keys() if slot not in placed]
-    for shard, slots in members.items():
-        for slot in sorted(slots, key=lambda s: (-size.get(s, 0), s)):
-            if load[shard] <= limit:
-                break
-            if 0 < size.get(slot, 0) <= load[shard] - limit / (1 + tolerance):
+    for shard in [k for k in members if load[k] > (1 + tolerance) * mean]:
+        for slot in sorted(members[shard], key=lambda s: (-size.get(s, 0), s)):
+            if 0 < size.get(slot, 0) <= load[shard] - mean:
                 load[shard] -= size[slot]
                 loose.append(slot)
     for slot in sorted(loose, key=lambda s: (-size.get(s, 0), s)):
