@@ -85,6 +85,15 @@ VOTE_CONFIDENCE_SQL = f"""WITH {CURRENT_CTE}, {VOTES_CTE}
 SELECT passenger_id, CAST(2 * votes >= members AS INTEGER) AS vote,
        CASE WHEN 2 * votes >= members THEN lo ELSE hi END AS confidence FROM v"""
 
+VOTE_CONFIDENCE_CALIBRATION_SQL = f"""WITH {CURRENT_CTE}, {VOTES_CTE},
+c AS (SELECT survived, CAST(2 * votes >= members AS INTEGER) AS vote,
+             CASE WHEN 2 * votes >= members THEN lo ELSE hi END AS confidence FROM v JOIN lab USING (passenger_id)),
+r AS (SELECT *, 1 + 10 * (rank() OVER (ORDER BY confidence) - 1) // count(*) OVER () AS decile FROM c)
+SELECT CAST(decile AS INTEGER) AS decile, min(confidence) AS lowest, max(confidence) AS highest, count(*) AS rows,
+       CAST(sum(vote) AS BIGINT) AS ones, count(*) FILTER (WHERE vote = survived) AS correct,
+       count(*) FILTER (WHERE vote = survived) / count(*) AS accuracy
+FROM r GROUP BY ALL"""
+
 VOTE_DISAGREEMENT_SQL = f"""WITH {CURRENT_CTE}, {VOTES_CTE}
 SELECT passenger_id, members, votes, mean_p, CAST(2 * votes >= members AS INTEGER) AS hard,
        CAST(mean_p > 0.5 AS INTEGER) AS soft

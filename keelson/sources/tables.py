@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.session import fresh_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -52,3 +54,10 @@ def passengers(spark: SparkSession, folder: str, name: str, columns: list[str] |
         wanted = [key] + [c for c in columns if c != key and c in df.columns]
         df = df.select(*wanted)
     return distinct_by_key(df, key)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to a new folder of the shared work dir and read back, so that it is computed once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,6 @@ lines, and files may come days late.  The design:
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 from keelson.operators.models import p_one
 from keelson.session import path_exists
 from keelson.sources import uploads
+from keelson.sources.model_store import load_current
 
 LINE_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),
@@ -144,10 +144,7 @@ def run_upload_scoring(spark: SparkSession, source: str, model_path: str, output
     lines = _BatchLines(output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        if not path_exists(spark_, model_path):
-            raise RuntimeError(f"model not trained: no model stored at {model_path}")
-        model = PipelineModel.load(model_path)
+        model = load_current(batch.sparkSession, model_path)
         batch = batch.persist()
         ready = lines.ready_lines(batch.where(F.col("kind") == "predict"), batch_id)
         classified = uploads.classify(ready).persist()

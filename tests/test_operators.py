@@ -161,7 +161,7 @@ def test_exact_auc_matches_pair_count(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    got = M.exact_roc_auc(df, [], "y", "s", buckets=7).first()["roc_auc"]
+    got = M.exact_roc_auc(df, [], "y", "s", partitions=7).first()["roc_auc"]
     assert math.isclose(got, want, rel_tol=1e-12)
     approx = M.binned_roc_auc(df, [], "y", "s", bins=1000).first()["roc_auc"]
     assert abs(approx - want) < 0.002
