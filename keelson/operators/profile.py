@@ -125,15 +125,16 @@ def faceted_distribution(df: DataFrame, facet: str, column: str, label: str,
     cond = x.isNotNull() & ~F.isnan(x)
     if upper_cut is not None:
         cond = cond & (x < F.lit(upper_cut))
-    kept = df.where(cond).select(F.col(facet), x.alias("x"), F.col(label))
+    # Equal values are counted before any shuffle, as there may be only a few facets.
+    kept = df.where(cond).groupBy(facet, x.alias("x"), label).agg(F.count("*").alias("rows"))
     stats = kept.groupBy(facet).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     stats = stats.select(facet, "lo", ((F.col("hi") - F.col("lo")) / F.lit(bins)).alias("width"))
     # One row per facet value; Spark picks broadcast or shuffle from runtime size.
     binned = kept.join(stats, facet).select(
         facet, _bin_expr(F.col("x"), F.col("lo"), F.col("width"), bins).alias("bin"),
-        F.col(label), "lo", "width")
+        F.col(label), "lo", "width", "rows")
     cells = binned.groupBy(facet, "bin", label).agg(
-        F.count(F.lit(1)).alias("rows"), F.first("lo").alias("lo"), F.first("width").alias("width"))
+        F.sum("rows").alias("rows"), F.first("lo").alias("lo"), F.first("width").alias("width"))
     lower = F.col("lo") + F.col("bin") * F.col("width")
     return cells.select(facet, "bin", label, lower.alias("lower"),
                         (lower + F.col("width")).alias("upper"), "rows")
