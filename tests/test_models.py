@@ -3,6 +3,7 @@ results after saving and loading, and the label-rate baseline."""
 
 import os
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -124,3 +125,31 @@ def test_voting_ensemble_job_laws(spark, sf01, scratch_dir):
     written = spark.read.option("header", True).csv(os.path.join(out, "predictions"))
     assert written.columns == ["PassengerId", "Survived"] and written.count() == keys
     assert PipelineModel.load(os.path.join(out, "model")) is not None
+
+
+def test_vector_classifiers_learn_a_label_that_the_vectors_hold(spark, sf01):
+    vectors = spark.read.parquet(os.path.join(sf01, "embeddings.parquet"))
+    middle = vectors.agg(F.median(F.col("embedding")[0])).first()[0]
+    labelled = vectors.select("vec_id", "embedding", (F.col("embedding")[0] > middle).cast("int").alias("label_binary"))
+    rows = C.classify_vectors(labelled).collect()
+    assert len(rows) == vectors.where("vec_id % 5 = 0").count()
+    for column in ("mlp_prediction", "svm_prediction"):
+        assert sum(r[column] == r["label_binary"] for r in rows) / len(rows) >= 0.7
+
+
+@pytest.mark.parametrize("job", [C.boosted_trees_holdout, C.perceptron_holdout, C.linear_svm_holdout, C.kernel_svm_holdout])
+def test_single_models_beat_the_majority_on_held_out_passengers(spark, sf01, job):
+    rows = job(spark, sf01).collect()
+    held = passengers(spark, sf01, "passenger_train").where("passenger_id % 5 = 0").count()
+    assert len(rows) == held == len({r["passenger_id"] for r in rows})
+    ones = sum(r["survived"] for r in rows)
+    right = sum(r["prediction"] == r["survived"] for r in rows)
+    assert right > max(ones, len(rows) - ones)
+
+
+def test_document_classifier_scores_every_other_document(spark, sf01):
+    rows = C.classify_documents(spark, sf01).collect()
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id")
+    taught = spark.read.parquet(os.path.join(sf01, "labels.parquet")).where("quality is not null and doc_id % 5 <> 0")
+    assert len(rows) == docs.join(taught, "doc_id", "left_anti").count() == len({r["doc_id"] for r in rows})
+    assert all(0 <= r["p_one"] <= 1 and r["prediction"] == int(r["p_one"] > 0.5) for r in rows)
