@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import read_table, text_or_empty
+from keelson.llm.tables import read_table, staged, text_or_empty
 from keelson.llm.word_memo import WordMemo, in_slices
 from keelson.session import fresh_path, path_exists
 
@@ -93,7 +93,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str) -> DataFrame
             yield pd.DataFrame({"digest": batch["digest"], "n_tokens": counter.count(batch["text"].tolist())})
 
     misses.mapInPandas(encode, schema).write.mode("append").parquet(store)
-    known = stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    # Written once more, so that the join reads it by a shuffle of its own and can split a text with many copies.
+    known = staged(stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "known-counts")
     kept = [c for c in docs.columns if c not in ("text", "digest", "n_tokens", "n_bytes")]
     keyed = docs.select(*[F.col(f"`{c}`") for c in kept], digest.alias("digest"),
                         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))
