@@ -6,8 +6,10 @@ import html
 import re
 from typing import NamedTuple
 
-#: Elements whose content is never running text.
-SKIPPED = ("script", "style", "template", "noscript", "iframe", "svg", "title", "textarea", "select", "button")
+#: Elements of raw text, which is never running text; without an end tag it runs to the end of the page.
+RAW = frozenset(("script", "style", "iframe", "title", "textarea"))
+#: Elements of markup that is never running text; without an end tag only the start tag is skipped.
+SKIPPED = frozenset(("template", "noscript", "svg", "select", "button"))
 #: Elements that run within a block; all others end one.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -19,10 +21,13 @@ REPEATED = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<skipped>{'|'.join(SKIPPED)})\b[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
+    rf"|<(?P<raw>{'|'.join(sorted(RAW))})(?=[\s/>])[^>]*>"
     r"|<[!?][^>]*>"
-    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>"[^"]*"|'[^']*'|[^"'>])*+)>""",
+    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?>"[^"]*"|'[^']*'|[^"'>])*+)>""",
     re.DOTALL | re.IGNORECASE)
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
+#: Within a drawing, raw text ends with the drawing at the latest.
+_DRAWN_END = {tag: re.compile(rf"</{tag}\s*>|(?=</svg\s*>)", re.IGNORECASE) for tag in RAW}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE).findall
 _LETTERS = re.compile(r"[a-z]+").findall
 
@@ -40,6 +45,36 @@ def _path_words(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *("." + w for w in _LETTERS(names.lower())))
 
 
+def _markup(page: str) -> list[tuple[int, int, re.Match | None]]:
+    """(start, end, tag) of all markup in order; tag is None for comments and for elements skipped with their content."""
+    found: list[tuple[int, int, re.Match | None]] = []
+    opened: list[tuple[str, int]] = []  # skipped elements without an end tag so far, and their places in found
+    at = 0
+    while token := _TOKEN.search(page, at):
+        start, at = token.span()
+        if token["raw"]:
+            drawn = any(tag == "svg" for tag, _ in opened)
+            if not (drawn and page[at - 2] == "/"):
+                end = (_DRAWN_END if drawn else _RAW_END)[token["raw"].lower()].search(page, at)
+                at = end.end() if end else len(page)
+            token = None
+        elif token["tag"] is None:
+            token = None
+        elif (tag := token["tag"].lower()) in SKIPPED:
+            if token["close"]:
+                for depth in range(len(opened) - 1, -1, -1):
+                    if opened[depth][0] == tag:
+                        first = opened[depth][1]
+                        start = found[first][0]
+                        del found[first:], opened[depth:]
+                        break
+            elif not (tag == "svg" and token["attributes"].endswith("/")):
+                opened.append((tag, len(found)))
+            token = None
+        found.append((start, at, token))
+    return found
+
+
 def page_blocks(page: str) -> list[Block]:
     """All text blocks of a page in order; unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
@@ -64,16 +99,15 @@ def page_blocks(page: str) -> list[Block]:
         path = tuple(w for _, words in stack for w in words)
 
     at = 0
-    for found in _TOKEN.finditer(page):
-        if found.start() > at:
-            parts.append(page[at:found.start()])
+    for start, end, found in _markup(page):
+        if start > at:
+            parts.append(page[at:start])
             if in_link:
-                linked += found.start() - at
-        at = found.end()
-        tag = found["tag"]
-        if tag is None:
+                linked += start - at
+        at = end
+        if found is None:
             continue
-        tag = tag.lower()
+        tag = found["tag"].lower()
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if found["close"] else 1
