@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keelson.llm.tables import read_table, staged, text_or_empty
 
 #: Per kind: pattern, group that holds the secret value, and the least length of that value.
-#: `opaque` finds long random-looking words; they count only where one owner has them.
+#: `opaque` finds long random-looking words, such as keys without a name before them.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -87,14 +87,12 @@ def value_ownership(found: DataFrame) -> DataFrame:
 def judge_spans(found: DataFrame, copied_owners: int = COPIED_OWNERS) -> DataFrame:
     """row_id and spans, each with `copied`, for the rows of found that have any.
 
-    found has row_id, owner, repository and spans.  Opaque words of several
-    owners are dropped: they are names or examples, not credentials.
+    found has row_id, owner, repository and spans.  Every span stays, whatever
+    its kind: copies of a document under another source do not hide its secrets.
     """
     some = found.where(F.size("spans") > 0)
     each = some.select("row_id", F.explode("spans").alias("span")).withColumn("value", F.sha2("span.value", 256))
-    judged = (each.join(value_ownership(some), "value")
-              .withColumn("copied", F.col("owners") >= copied_owners)
-              .where((F.col("span.kind") != "opaque") | (F.col("owners") == 1)))
+    judged = each.join(value_ownership(some), "value").withColumn("copied", F.col("owners") >= copied_owners)
     return judged.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(
         "span.start", "span.rank", "span.end", "span.kind", "copied"))).alias("spans"))
 
