@@ -25,6 +25,8 @@ from keelson.llm.tables import read_table, text_or_empty
 MINIMA = 128
 #: Words longer than 16 bytes are parsed in parts, so text without spaces works too.
 _WORDS = re.compile(rb"\S{1,16}").findall
+#: What ends a word there; a no-break space does not.
+_SPACES = " \t\n\r\f\v"
 _rng = np.random.default_rng(17)
 _FACTORS = _rng.integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _rng.integers(0, 2**63, MINIMA, dtype=np.uint64)
@@ -67,7 +69,7 @@ def spliced(text: str, following: str) -> str:
 def fingerprint_pair(text: str, edited: str) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of a text and of an edited copy; words before the first change are parsed once."""
     common = len(text) - len(text) // 2
-    while common and not text[common - 1].isspace():
+    while common and text[common - 1] not in _SPACES:
         common -= 1
     if text[:common] != edited[:common]:
         common = 0
