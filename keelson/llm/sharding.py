@@ -19,18 +19,27 @@ from keelson.llm.tables import read_table, staged, text_or_empty
 SLOTS = 8192
 #: Bytes a record takes besides its text.
 RECORD_OVERHEAD = 16
+#: Equal records are numbered in blocks of this many, so that no task holds all of them.
+BLOCK = 1000
 
 
 def assign_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot) for every row.
 
     The text's length and checksum join the key in the hash, so rows that
-    repeat a key or lack one still spread.  A null text counts as empty.
+    repeat a key or lack one still spread.  Equal rows are counted, and their
+    numbers lead them to one slot after another.  A null text counts as empty.
     """
     text = text_or_empty()
     sized = docs.select("doc_id", (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sized.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "size", "text_crc32"), F.lit(slots)).cast("int"))
+    key = ["doc_id", "size", "text_crc32"]
+    blocks = (sized.groupBy(*key).agg(F.count("*").alias("copies"))
+              .withColumn("first", F.explode(F.expr(f"sequence(0L, copies - 1, {BLOCK}L)")))
+              .repartition(*key, "first"))
+    numbered = blocks.withColumn("number", F.explode(F.expr(f"sequence(first, least(first + {BLOCK}, copies) - 1)")))
+    slot = F.pmod(F.pmod(F.xxhash64(*key), F.lit(slots)) + F.col("number"), F.lit(slots))
+    return numbered.select(*key, slot.cast("int").alias("virtual_slot"))
 
 
 def slot_sizes(slotted: DataFrame) -> list[tuple[int, int, int]]:
