@@ -31,6 +31,8 @@ SHARD_CONTEXTS = 20_000
 BYTES_PER_BUCKET = 48 << 20
 #: Anchors found more often than this are dealt to tasks window by window.
 COMMON_ANCHOR = 100_000
+#: Such anchors that are broadcast; more are joined by a shuffle.
+BROADCAST_ANCHORS = 1_000_000
 LOWEST_ID = -(2**63)
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 21) - 1)
@@ -312,10 +314,13 @@ def without_repeats(docs: DataFrame, bytes_per_bucket: int = BYTES_PER_BUCKET,
     buckets = max(1, math.ceil(size / bytes_per_bucket))
     repeated = staged(repeated_anchors(keyed.select("key", "text"), buckets), "repeated-anchors")
     common = repeated.groupBy("anchor").agg(F.max("times").alias("times")).where(F.col("times") > common_anchor)
-    if common.isEmpty():
+    common = staged(common, "common-anchors")
+    n_common = common.count()
+    if not n_common:
         repeated = repeated.select("key", "anchor", F.lit(False).alias("common"))
     else:
-        repeated = repeated.join(common.select("anchor", F.lit(True).alias("common")), "anchor", "left") \
+        common = common.select("anchor", F.lit(True).alias("common"))
+        repeated = repeated.join(F.broadcast(common) if n_common <= BROADCAST_ANCHORS else common, "anchor", "left") \
             .select("key", "anchor", F.coalesce("common", F.lit(False)).alias("common"))
     wanted = repeated.groupBy("key").agg(F.collect_set(F.struct("anchor", "common")).alias("found")) \
         .select("key", F.col("found.anchor").alias("anchors"), F.col("found.common").alias("common"))
