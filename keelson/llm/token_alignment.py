@@ -29,6 +29,8 @@ RANGE = 1 << 16
 FAN_IN = 16
 #: Words whose alignment a task remembers at least.
 REMEMBERED_WORDS = 150_000
+#: New words encoded in one call.
+WORDS_TOGETHER = 256
 #: Distinct token pairs whose counts are broadcast; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 #: Both tokenizers start anew at a single space between two words.
@@ -165,33 +167,89 @@ class Aligner:
             piece = self.pieces.id_to_piece(i)
             byte = _PIECE_BYTE.fullmatch(piece) if self.pieces.is_byte(i) else None
             self.b_bytes.append(bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode())
-        self.known = WordMemo(self._align_words, REMEMBERED_WORDS)
-
-    def tokens(self, texts: list[str]) -> Iterator[tuple[list, list] | None]:
-        """(id, bytes) of both sides per text, each after a space; None where a side changes the text."""
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        numbers = lambda n, end: [b"%d%s" % (i, end) for i in range(n)]
+        n_a, n_b = len(self.a_bytes), len(self.b_bytes)
+        #: How ids read inside a group and at its end: the first side's, then the second's.
+        self.written = numbers(n_a, b",") + numbers(n_a, b"|") + numbers(n_b, b",") + numbers(n_b, b";")
+        self.known = WordMemo(self._word_ids, REMEMBERED_WORDS)
+
+    def _encoded(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Ids of both sides per text, each after a space; None where a side changes the text."""
         ours = self.byte_level.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         for text, a, b in zip(texts, ours, self.pieces.encode(texts, num_threads=1)):
             a, whole = a.ids, b" " + text.encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            same = b"".join(a_parts) == whole and b"".join(b_parts) == whole
-            yield (list(zip(a, map(len, a_parts))), list(zip(b, map(len, b_parts)))) if same else None
-
-    def _align_words(self, words: list[str]) -> list[Groups | None]:
-        return [found and fragment(*found, 0, len(word.encode()) + 1).closed
-                for word, found in zip(words, self.tokens(words))]
+            same = (b"".join([self.a_bytes[i] for i in a]) == whole and b"".join([self.b_bytes[i] for i in b]) == whole)
+            yield (a, b) if same else None
+
+    def tokens(self, text: str) -> tuple[list, list] | None:
+        """(id, bytes) of both sides."""
+        found = next(self._encoded([text]))
+        return found and tuple([(i, len(side[i])) for i in ids] for ids, side in zip(found, (self.a_bytes, self.b_bytes)))
+
+    def _word_ids(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of single words as bytes; runs of plain ones are encoded together and cut at their ends."""
+        pack = lambda ids: np.array(ids, dtype="<i4").tobytes()
+        found: dict[str, tuple[bytes, bytes] | None] = {}
+        plain = [w for w in words if not w[0].isspace() and not w[-1].isspace() and "▁" not in w]
+        for i in range(0, len(plain), WORDS_TOGETHER):
+            run = plain[i:i + WORDS_TOGETHER]
+            both = next(self._encoded([" ".join(run)]))
+            if both is None:
+                continue
+            ends = np.cumsum([len(w.encode()) + 1 for w in run])
+            sides = []
+            for ids, sizes in zip(both, (self.a_sizes, self.b_sizes)):
+                cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+                packed = pack(ids)
+                sides.append([packed[a:b] for a, b in zip([0, *cuts], cuts)])
+            found.update(zip(run, zip(*sides)))
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, [both and tuple(map(pack, both)) for both in self._encoded(rest)]))
+        return [found[w] for w in words]
 
     def groups(self, texts: list[str]) -> Iterator[Groups | None]:
         """Groups of whole texts; None where a tokenizer changes the text, and for empty ones."""
         for some in in_slices(texts):
             words = [_WORD_END.split(t) if t else [] for t in some]
             known = self.known(words)
+            sides = []
             for each in words:
-                found = [known(w) for w in each]
-                if not found or None in found:
-                    yield None
-                    continue
-                yield Groups(sum([g.n_a for g in found]), sum([g.n_b for g in found]), sum([g.n_groups for g in found]),
-                             b";".join([g.text for g in found]), b"".join([g.links for g in found]))
+                found = list(map(known, each))
+                sides.append((b"", b"") if None in found else tuple(map(b"".join, zip(*found))) or (b"", b""))
+            yield from self._aligned(*zip(*sides))
+
+    def _aligned(self, a_texts: tuple[bytes, ...], b_texts: tuple[bytes, ...]) -> Iterator[Groups | None]:
+        """Groups of texts given by their ids, worked out for all texts together."""
+        a, b = (np.frombuffer(b"".join(side), dtype="<i4").astype(np.int64) for side in (a_texts, b_texts))
+        a_last, b_last = (np.cumsum([len(t) // 4 for t in side]).tolist() for side in (a_texts, b_texts))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        over = np.searchsorted(b_ends, a_ends)  # the token of the other side that holds a token's last byte
+        a_closes = b_ends[over] == a_ends if len(a) else np.zeros(0, dtype=bool)
+        b_closes = np.zeros(len(b), dtype=bool)
+        b_closes[over[a_closes]] = True
+        under = np.append(0, (over + a_closes)[:-1])[:len(a)]  # and the one that holds its first
+        n_links = over - under + 1
+        links_to = np.cumsum(n_links)
+        other = np.arange(links_to[-1] if len(a) else 0) + np.repeat(under - links_to + n_links, n_links)
+        links = np.repeat(a << 32, n_links) | b[other]
+        # Each group is written as its tokens of the first side, then those of the second.
+        a_stops, b_stops = np.flatnonzero(a_closes) + 1, np.flatnonzero(b_closes) + 1
+        group = lambda closes: np.cumsum(closes) - closes
+        written = np.empty(len(a) + len(b), dtype=np.int64)
+        written[np.arange(len(a)) + np.append(0, b_stops)[group(a_closes)]] = a + len(self.a_bytes) * a_closes
+        written[np.arange(len(b)) + np.append(a_stops, 0)[group(b_closes)]] = (
+            2 * len(self.a_bytes) + b + len(self.b_bytes) * b_closes)
+        n_groups, links_to = np.append(0, np.cumsum(a_closes)), np.append(0, links_to)
+        a_from = b_from = 0
+        for a_to, b_to in zip(a_last, b_last):
+            if a_to == a_from:
+                yield None
+                continue
+            text = b"".join([self.written[i] for i in written[a_from + b_from:a_to + b_to].tolist()])
+            yield Groups(a_to - a_from, b_to - b_from, int(n_groups[a_to] - n_groups[a_from]), text[:-1],
+                         links[links_to[a_from]:links_to[a_to]].tobytes())
+            a_from, b_from = a_to, b_to
 
     def range_fragment(self, text: str, low: int, high: int) -> Fragment | None:
         """The fragment of bytes (low, high] of a space and text; the words at both ends may be cut."""
@@ -209,7 +267,7 @@ class Aligner:
                     found += Fragment(closed=groups)
                     whole = []
                 if word is not None:
-                    tokens = next(self.tokens([word]))
+                    tokens = self.tokens(word)
                     if tokens is None:
                         return None
                     found += fragment(*tokens, low - at, high - at)
