@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.encode import _with_columns, vector_width
-from keelson.session import checkpoint_dir
 
 
 def _clean(c: Column, dtype) -> Column:
@@ -206,11 +205,14 @@ class IterativeImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
 
     Starts from column means, then in each round regresses every incomplete
     column on all the others (ridge, fitted on rows where it is known) and
-    refreshes its missing entries.  Stops after ``maxIter`` rounds or when the
-    largest change of an imputed value falls below ``tol``.  Each round's
-    coefficients are kept and replayed in order as column expressions, so
-    applying the model is a single projection.  The filled table is
-    checkpointed between rounds to keep the plan short.
+    refreshes its missing entries.  Stops after ``maxIter`` rounds or when no
+    column's imputed values move by ``tol`` any more (root mean square).  Each
+    round's coefficients are kept and replayed in order as column expressions,
+    so applying the model is a single projection.
+
+    The table is read twice, however many rounds follow: imputed values are
+    linear in the known ones, so each round works on the sums of products that
+    the rows of each pattern of missing columns have.
     """
 
     maxIter = Param(Params._dummy(), "maxIter", "rounds", typeConverter=TypeConverters.toInt)
@@ -226,48 +228,60 @@ class IterativeImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
     def _fit(self, dataset: DataFrame) -> "IterativeImputerModel":
         cols = list(self.getInputCols())
         p = len(cols)
-        spark = dataset.sparkSession
-        checkpoint_dir(spark)
         base = dataset.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"x{i}")
                                 for i, c in enumerate(cols)])
-        stats = base.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)],
-                         *[F.count_if(F.col(f"x{i}").isNull()).alias(f"n{i}") for i in range(p)]).first()
+        stats = base.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)]).first()
         means = [stats[f"m{i}"] or 0.0 for i in range(p)]
-        incomplete = [i for i in range(p) if stats[f"n{i}"] > 0]
-        state = base.select(*[F.col(f"x{i}").isNull().alias(f"miss{i}") for i in range(p)],
-                            *[F.coalesce(F.col(f"x{i}"), F.lit(means[i])).alias(f"x{i}") for i in range(p)])
-        state = state.checkpoint()
+        known, products = self._products(base, means)
+        incomplete = [i for i in range(p) if not all(k[i] for k in known)]
+        # Per pattern, every column as a linear function of 1 and the known columns, all less their means.
+        filled = [np.diag([1.0, *map(float, k)]) for k in known]
         rounds: list[list] = []
         for _ in range(self.getOrDefault(self.maxIter) if incomplete else 0):
-            steps = []
+            steps, moved = [], 0.0
             for j in incomplete:
-                others = [F.col(f"x{i}") for i in range(p) if i != j]
-                m = ridge_moments(state.where(~F.col(f"miss{j}")), others, F.col(f"x{j}"))
-                b0, beta = ridge_solve(m, self.getOrDefault(self.regParam))
-                pred = F.lit(b0)
-                for b, x in zip(beta, others):
-                    pred = pred + F.lit(b) * x
-                new = F.when(F.col(f"miss{j}"), pred).otherwise(F.col(f"x{j}"))
-                state = state.withColumn(f"x{j}", new)
-                steps.append([j, b0, beta])
+                total = sum((f @ q @ f.T for k, f, q in zip(known, filled, products) if k[j]), np.zeros((p + 1, p + 1)))
+                b0, beta = ridge_solve(_moments_of(total, j), self.getOrDefault(self.regParam))
+                others = [i for i in range(p) if i != j]
+                row = b0 * np.eye(p + 1)[0]
+                change = count = 0.0
+                for k, f, q in zip(known, filled, products):
+                    if not k[j]:
+                        new = row + sum(b * f[i + 1] for b, i in zip(beta, others))
+                        change, count = change + (new - f[j + 1]) @ q @ (new - f[j + 1]), count + q[0, 0]
+                        f[j + 1] = new
+                moved = max(moved, change / count)
+                steps.append([j, float(b0 + means[j] - sum(b * means[i] for b, i in zip(beta, others))), beta])
             rounds.append(steps)
-            state = state.checkpoint()
-            change = self._last_change(rounds)
-            if change < self.getOrDefault(self.tol):
+            if moved ** 0.5 < self.getOrDefault(self.tol):
                 break
-        model = IterativeImputerModel(means=means, rounds=rounds)
-        return self._copyValues(model)
+        return self._copyValues(IterativeImputerModel(means=means, rounds=rounds))
 
     @staticmethod
-    def _last_change(rounds) -> float:
-        if len(rounds) < 2:
-            return float("inf")
-        # Largest change of any coefficient between the last two rounds.
-        last, prev = rounds[-1], rounds[-2]
-        diffs = []
-        for (j, b0, beta), (_, c0, gamma) in zip(last, prev):
-            diffs.append(abs(b0 - c0) + sum(abs(a - b) for a, b in zip(beta, gamma)))
-        return max(diffs) if diffs else 0.0
+    def _products(base: DataFrame, means: list[float]) -> tuple[list[list[bool]], list[np.ndarray]]:
+        """Patterns of known columns, and each one's sums of products of 1 and the centred columns (missing: 0)."""
+        p = len(means)
+        values = [F.lit(1.0), *[F.coalesce(F.col(f"x{i}") - F.lit(m), F.lit(0.0)) for i, m in enumerate(means)]]
+        pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
+        pattern = [F.col(f"x{i}").isNotNull().alias(f"k{i}") for i in range(p)]
+        rows = base.groupBy(*pattern).agg(*[F.sum(values[i] * values[j]).alias(f"s{i}_{j}") for i, j in pairs]).collect()
+        products = []
+        for row in rows:
+            q = np.zeros((p + 1, p + 1))
+            for i, j in pairs:
+                q[i, j] = q[j, i] = row[f"s{i}_{j}"]
+            products.append(q)
+        return [[row[f"k{i}"] for i in range(p)] for row in rows], products
+
+
+def _moments_of(total: np.ndarray, target: int) -> dict:
+    """What ridge_solve needs to regress one column on the others, from sums of products with 1 first."""
+    n = total[0, 0]
+    mean = total[0, 1:] / n if n else total[0, 1:]
+    cov = total[1:, 1:] / n - np.outer(mean, mean) if n else total[1:, 1:]
+    others = [i for i in range(len(mean)) if i != target]
+    return {"n": n, "my": mean[target], "sy": max(cov[target, target], 0.0) ** 0.5, "mx": mean[others],
+            "c": cov[others, target], "S": cov[np.ix_(others, others)]}
 
 
 class IterativeImputerModel(Model, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
