@@ -22,6 +22,12 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def preview(df: DataFrame, rows: int = 5) -> None:
+    """Print the schema and the first rows."""
+    df.printSchema()
+    df.show(rows, truncate=False)
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """(column_name, nulls, rows) for every column, in one pass."""
     names = df.columns
