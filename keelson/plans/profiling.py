@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import text
 from keelson.operators import profile
+from keelson.operators.auto_bins import histogram_auto_bins
 from keelson.sources.tables import passengers, read_table
 
 TRAIN = "passenger_train"
@@ -80,6 +81,15 @@ def fare_histogram_by_class(spark: SparkSession, folder: str, bins: int = 10) ->
                                         bins=bins, upper_cut=300.0)
 
 
+def histograms_with_own_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of age, and of fares below 300 per class, by label, with as many bins as the data call for."""
+    people = passengers(spark, folder, TRAIN, ["pclass", "age", "fare", "survived"])
+    panels = F.array(F.struct(F.lit("age").alias("panel"), F.col("age").alias("value")),
+                     F.struct(F.concat(F.lit("fare_"), "pclass").alias("panel"),
+                              F.when(F.col("fare") < 300, F.col("fare")).alias("value")))
+    return histogram_auto_bins(people.select("survived", F.inline(panels)), "survived")
+
+
 def fare_quantiles_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate fare quartiles and IQR per class (rank error well under 1%)."""
     return profile.quantiles_by_group(passengers(spark, folder, TRAIN, ["pclass", "fare"]), "pclass", "fare")
@@ -241,3 +251,19 @@ SELECT name, count(DISTINCT passenger_id) AS passengers FROM n
 WHERE name IS NOT NULL AND NOT regexp_matches(name, 'Mr\\.|Mrs\\.|Miss\\.|Master\\.|Dr\\.|Rev\\.')
 GROUP BY name
 """
+
+HISTOGRAMS_WITH_OWN_BINS_SQL = f"""
+WITH p AS {DISTINCT_TRAIN},
+v AS (
+  SELECT 'age' AS panel, age AS x, survived FROM p WHERE age IS NOT NULL AND NOT isnan(age) UNION ALL
+  SELECT 'fare_' || pclass, fare, survived FROM p WHERE fare < 300),
+s AS (SELECT panel, count(*) AS n, min(x) AS lo, max(x) - min(x) AS extent,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM v GROUP BY panel),
+b AS (SELECT *, CAST(CASE WHEN extent = 0 THEN 1 WHEN iqr = 0 THEN ceil(extent / (extent / (log2(n) + 1)))
+                     ELSE ceil(extent / least(2 * iqr / pow(n, 1.0 / 3), extent / (log2(n) + 1))) END AS INTEGER) AS bins FROM s),
+c AS (SELECT panel, bins, extent / bins AS width, lo, n, survived,
+             CASE WHEN extent = 0 THEN 0 ELSE least(CAST(floor((x - lo) / (extent / bins)) AS INTEGER), bins - 1) END AS bin
+      FROM v JOIN b USING (panel))
+SELECT panel, bins, bin, survived, lo + bin * width AS lower, lo + bin * width + width AS upper, count(*) AS rows, count(*) / n AS share
+FROM c GROUP BY panel, bins, bin, survived, lo, width, n
+"""
