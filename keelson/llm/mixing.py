@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import labelled_sample, read_table, staged, text_or_empty
+from keelson.llm.tables import free_name, labelled_sample, read_table, staged, text_or_empty
 
 #: Wanted shares of tokens by domain; here the domains are languages.
 TARGETS = {"en": 0.5, "fr": 0.2, "de": 0.2, "es": 0.1}
@@ -189,7 +189,7 @@ def copies_at(rate: Column, *key: str) -> Column:
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """docs with every row repeated by its rate; no row is lost, no column is added."""
+    """docs with every row repeated by its rate; no row is lost, no column is added or changed, whatever its name."""
     model, _, steps = _fitted(docs, labelled, weights)
 
     @F.pandas_udf("double")
@@ -199,7 +199,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
         return pd.Series(rates_after(model.posteriors(np.stack([word_shares(t)[1] for t in texts])), steps)[0])
 
     copies = F.array_repeat(F.lit(0), copies_at(rate(text_or_empty()), "doc_id"))
-    return docs.select("*", F.explode(copies).alias("_copy")).drop("_copy")
+    copy = free_name(docs, "copy")
+    return docs.select("*", F.explode(copies).alias(copy)).drop(copy)
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:

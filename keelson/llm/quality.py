@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import labelled_sample, read_table, text_or_empty
+from keelson.llm.tables import free_name, labelled_sample, read_table, text_or_empty
 
 FEATURES = ("size", "word_length", "distinct_words", "repeated_neighbours", "capitals", "digits", "stops",
             "marks", "marked_words", "bars", "line_breaks", "non_ascii", "distinct_lines")
@@ -108,13 +108,13 @@ def _best_quantile(good: np.ndarray, bad: np.ndarray) -> float:
     return float(cuts[best[0]] + cuts[best[-1]]) / 2
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """docs with the features of the whole text; a null text counts as empty."""
+def with_features(docs: DataFrame, name: str = "features") -> DataFrame:
+    """docs with the features of the whole text in column name; a null text counts as empty."""
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(t) for t in texts], dtype=object)
 
-    return docs.withColumn("features", features(text_or_empty()))
+    return docs.withColumn(name, features(text_or_empty()))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> PreferenceModel:
@@ -126,9 +126,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of docs that score at least ACCEPTED_SCORE, with their columns; other text is rejected."""
+    """The rows of docs that score at least ACCEPTED_SCORE, with their columns, whatever their names; other text is rejected."""
     model = learn_quality(docs, labels)
-    return with_features(docs).where(model.score() >= ACCEPTED_SCORE).select(*docs.columns)
+    name = free_name(docs, "features")
+    return with_features(docs, name).where(model.score(name) >= ACCEPTED_SCORE).select(*docs.columns)
 
 
 def held_out(column: str = "doc_id") -> Column:

@@ -31,6 +31,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """name, with as many underscores after it as keep it apart from the columns of df."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(labelled: DataFrame, column: str, values: Sequence, most: int) -> DataFrame:
     """(doc_id, column) of at most `most` rows per value, lowest hash of doc_id first; small enough to broadcast."""
     picked = [labelled.where(F.col(column) == value).select("doc_id", column)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.links import LINK_SCHEMA, BlockLinks, grouped_items
-from keelson.llm.tables import read_table, staged, text_or_empty
+from keelson.llm.tables import free_name, read_table, staged, text_or_empty
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -205,10 +205,12 @@ def group_texts(docs: DataFrame, key: str = "doc_id", similarity: float = LEAST_
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """docs without near copies: of each group the first row stays, with all its columns."""
-    numbered = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
-    copies = group_texts(numbered, "row_id").where(~F.col("kept")).select("row_id")
-    return numbered.join(copies, "row_id", "left_anti").select(*docs.columns)
+    """docs without near copies: of each group the first row stays, with all its columns, whatever their names."""
+    number = free_name(docs, "row_id")
+    numbered = staged(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    texts = numbered.select(F.col(number).alias("row_id"), "doc_id", "text")
+    copies = group_texts(texts, "row_id").where(~F.col("kept")).select(F.col("row_id").alias(number))
+    return numbered.join(copies, number, "left_anti").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
