@@ -7,6 +7,9 @@ their ``transform`` is a projection Catalyst can fuse with its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import import_module
+
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -99,3 +102,32 @@ class ColumnSelector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         present = set(dataset.columns)
         return dataset.select(*[c for c in self.getOrDefault(self.keep) if c in present])
+
+
+def _imported(path: str) -> Callable[[DataFrame], DataFrame]:
+    module, name = path.split(":")
+    return getattr(import_module(module), name)
+
+
+class FunctionStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Applies a caller's function from table to table.
+
+    The function is stored as ``module:name``, so it must be a named one of a module
+    that can be imported where the pipeline is loaded; others are refused.
+    """
+
+    function = Param(Params._dummy(), "function", "import path of the function", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, function=None):
+        super().__init__()
+        if callable(function):
+            path = f"{function.__module__}:{function.__qualname__}"
+            if function.__module__ == "__main__" or not function.__qualname__.isidentifier() or _imported(path) is not function:
+                raise ValueError(f"{path} cannot be imported by name, so it cannot be saved")
+            function = path
+        if function is not None:
+            self._set(function=function)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return _imported(self.getOrDefault(self.function))(dataset)
