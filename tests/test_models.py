@@ -3,13 +3,16 @@ results after saving and loading, and the label-rate baseline."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from keelson.operators import features as feat
+from keelson.operators import models
 from keelson.operators.ensemble import VoteStage, fit_voting_ensemble
 from keelson.operators.models import build_member, p_one
+from keelson.operators.perceptron_weights import loss_and_gradient
 from keelson.plans import classifiers as C
 from keelson.sources.tables import passengers
 
@@ -153,3 +156,27 @@ def test_document_classifier_scores_every_other_document(spark, sf01):
     taught = spark.read.parquet(os.path.join(sf01, "labels.parquet")).where("quality is not null and doc_id % 5 <> 0")
     assert len(rows) == docs.join(taught, "doc_id", "left_anti").count() == len({r["doc_id"] for r in rows})
     assert all(0 <= r["p_one"] <= 1 and r["prediction"] == int(r["p_one"] > 0.5) for r in rows)
+
+
+@pytest.mark.parametrize("solver", ["l-bfgs", "gd"])
+def test_perceptron_on_blocks_fits_as_well_as_the_stock_one(spark, sf01, monkeypatch, solver):
+    train = passengers(spark, sf01, "passenger_train")
+    rows = Pipeline(stages=feat.indexed_stages()).fit(train).transform(train).persist()
+    found = []
+    for few in (10 ** 9, 0):
+        monkeypatch.setattr(models, "FEW_ROWS", few)
+        model = build_member("mlp", label="survived", hiddenLayers=[8], solver=solver, maxIter=30).fit(rows)
+        likelihood = F.log(F.when(F.col("survived") == 1, p_one()).otherwise(1 - p_one()))
+        found.append(-model.transform(rows).agg(F.avg(likelihood)).first()[0])
+    rows.unpersist()
+    assert found[1] == pytest.approx(found[0], abs=0.01)
+
+
+def test_gradient_of_the_perceptron_is_that_of_its_loss():
+    chance, sizes = np.random.default_rng(0), [5, 7, 4, 2]
+    x, labels = chance.random((300, 5)).astype(np.float32), chance.integers(0, 2, 300)
+    weights = chance.normal(size=5 * 7 + 7 + 7 * 4 + 4 + 4 * 2 + 2)
+    gradient = loss_and_gradient(weights, sizes, x, labels)[1]
+    for i, move in enumerate(np.eye(len(weights)) / 100):
+        slope = (loss_and_gradient(weights + move, sizes, x, labels)[0] - loss_and_gradient(weights - move, sizes, x, labels)[0]) * 50
+        assert slope == pytest.approx(gradient[i], abs=0.01)
