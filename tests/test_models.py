@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from keelson.operators import features as feat
@@ -180,3 +181,16 @@ def test_gradient_of_the_perceptron_is_that_of_its_loss():
     for i, move in enumerate(np.eye(len(weights)) / 100):
         slope = (loss_and_gradient(weights + move, sizes, x, labels)[0] - loss_and_gradient(weights - move, sizes, x, labels)[0]) * 50
         assert slope == pytest.approx(gradient[i], abs=0.01)
+
+
+def test_kernel_features_are_products_of_whole_batches(spark, capsys):
+    numbers = spark.createDataFrame([(i, i / 10, 1 - i / 7) for i in range(20)], ["id", "a", "b"])
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(numbers)
+    fitted = models.SigmoidKernelMap(keyCol="id", landmarks=3).fit(df)
+    out = fitted.transform(df)
+    landmarks, gamma = np.array(fitted.getOrDefault("points")), fitted.getOrDefault("gamma")
+    for row in out.collect():
+        expected = np.tanh(gamma * landmarks @ row["features"].toArray())
+        assert row["kernel_features"].toArray() == pytest.approx(expected, abs=1e-12)
+    out.explain("extended")
+    assert "zip_with" not in capsys.readouterr().out
