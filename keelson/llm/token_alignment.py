@@ -339,6 +339,16 @@ def _summary(found: Groups | None, with_groups: bool) -> tuple:
             pairs, times.astype(np.int32)) + (found.text.decode(),) * with_groups
 
 
+def _summaries(aligner: Aligner, batch: pd.DataFrame, names: list[str], with_groups: bool) -> Iterator[pd.DataFrame]:
+    """The summaries of a batch's texts, a slice at a time: links take many times the memory of their texts."""
+    start = 0
+    for texts in in_slices(batch["text"].tolist()):
+        found = pd.DataFrame([_summary(g, with_groups) for g in aligner.groups(texts)], columns=names)
+        ids = batch[["doc_id"]].iloc[start:start + len(texts)].astype("Int64").reset_index(drop=True)
+        start += len(texts)
+        yield pd.concat([ids, found], axis=1)
+
+
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, with_groups: bool = False,
                  range_size: int = RANGE) -> DataFrame:
     """Every row's doc_id, token and group numbers, and its distinct linked id pairs with how often they occur.
@@ -357,8 +367,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, with_gr
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*files.value)
         for batch in batches:
-            found = pd.DataFrame([_summary(g, with_groups) for g in aligner.groups(batch["text"].tolist())], columns=names)
-            yield pd.concat([batch[["doc_id"]].astype("Int64").reset_index(drop=True), found], axis=1)
+            yield from _summaries(aligner, batch, names, with_groups)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

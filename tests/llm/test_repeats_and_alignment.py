@@ -5,9 +5,10 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
-from keelson.llm import repeated_strings
+from keelson.llm import repeated_strings, token_alignment
 from keelson.llm.prefix_tree import conversation_steps, prefix_tree
 from keelson.llm.repeated_strings import without_repeats
 from keelson.llm.subtree_totals import component_totals
@@ -166,3 +167,15 @@ def test_fragments_combine_in_any_grouping(tokenizer_files):
 def test_alignment_of_an_empty_table(spark, tokenizer_files):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert with_link_counts(align_tokens(none, *tokenizer_files)).count() == 0
+
+
+def test_links_of_a_large_batch_leave_the_task_in_slices():
+    class NoTokens:
+        def groups(self, texts):
+            return iter([None] * len(texts))
+
+    batch = pd.DataFrame({"doc_id": range(50), "text": ["a " * 50_000] * 50})
+    names = [column.split()[0] for column in token_alignment._RESULT.split(", ")]
+    parts = list(token_alignment._summaries(NoTokens(), batch, names, False))
+    assert max(map(len, parts)) <= 11
+    assert [i for part in parts for i in part["doc_id"]] == list(range(50))
