@@ -28,9 +28,9 @@ RANGE = 1 << 16
 #: Fragments combined by one step of the tree.
 FAN_IN = 16
 #: Words whose alignment a task remembers at least.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 220_000
 #: New words encoded in one call.
-WORDS_TOGETHER = 256
+WORDS_TOGETHER = 2048
 #: Distinct token pairs whose counts are broadcast; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 #: Both tokenizers start anew at a single space between two words.
@@ -187,25 +187,28 @@ class Aligner:
         found = next(self._encoded([text]))
         return found and tuple([(i, len(side[i])) for i in ids] for ids, side in zip(found, (self.a_bytes, self.b_bytes)))
 
-    def _word_ids(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of single words as bytes; runs of plain ones are encoded together and cut at their ends."""
-        pack = lambda ids: np.array(ids, dtype="<i4").tobytes()
-        found: dict[str, tuple[bytes, bytes] | None] = {}
-        plain = [w for w in words if not w[0].isspace() and not w[-1].isspace() and "▁" not in w]
+    def _word_ids(self, words: list[str]) -> list[bytes | None]:
+        """Ids of single words as bytes, the second side's numbered after the first's.
+
+        Runs of plain words are encoded together and cut at their ends.
+        """
+        pack = lambda a, b: np.append(a, np.array(b) + len(self.a_bytes)).astype("<i4").tobytes()
+        found: dict[str, bytes | None] = {}
+        plain = [w for w in words if w == w.strip() and "▁" not in w]
         for i in range(0, len(plain), WORDS_TOGETHER):
             run = plain[i:i + WORDS_TOGETHER]
             both = next(self._encoded([" ".join(run)]))
             if both is None:
                 continue
-            ends = np.cumsum([len(w.encode()) + 1 for w in run])
+            ends = np.cumsum(list(map(len, map(str.encode, run)))) + np.arange(1, len(run) + 1)
             sides = []
-            for ids, sizes in zip(both, (self.a_sizes, self.b_sizes)):
+            for ids, sizes, first in zip(both, (self.a_sizes, self.b_sizes), (0, len(self.a_bytes))):
+                ids = np.array(ids, dtype="<i4")
                 cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
-                packed = pack(ids)
-                sides.append([packed[a:b] for a, b in zip([0, *cuts], cuts)])
-            found.update(zip(run, zip(*sides)))
+                sides.append(map((ids + np.int32(first)).tobytes().__getitem__, map(slice, [0, *cuts], cuts)))
+            found.update(zip(run, map(bytes.__add__, *sides)))
         rest = [w for w in words if w not in found]
-        found.update(zip(rest, [both and tuple(map(pack, both)) for both in self._encoded(rest)]))
+        found.update(zip(rest, [both and pack(*both) for both in self._encoded(rest)]))
         return [found[w] for w in words]
 
     def groups(self, texts: list[str]) -> Iterator[Groups | None]:
@@ -213,16 +216,17 @@ class Aligner:
         for some in in_slices(texts):
             words = [_WORD_END.split(t) if t else [] for t in some]
             known = self.known(words)
-            sides = []
-            for each in words:
-                found = list(map(known, each))
-                sides.append((b"", b"") if None in found else tuple(map(b"".join, zip(*found))) or (b"", b""))
-            yield from self._aligned(*zip(*sides))
-
-    def _aligned(self, a_texts: tuple[bytes, ...], b_texts: tuple[bytes, ...]) -> Iterator[Groups | None]:
-        """Groups of texts given by their ids, worked out for all texts together."""
-        a, b = (np.frombuffer(b"".join(side), dtype="<i4").astype(np.int64) for side in (a_texts, b_texts))
-        a_last, b_last = (np.cumsum([len(t) // 4 for t in side]).tolist() for side in (a_texts, b_texts))
+            ids = [list(map(known, each)) for each in words]
+            yield from self._aligned([b"" if None in found else b"".join(found) for found in ids])
+
+    def _aligned(self, texts: list[bytes]) -> Iterator[Groups | None]:
+        """Groups of texts given by the ids of their words, worked out for all texts together."""
+        ids = np.frombuffer(b"".join(texts), dtype="<i4").astype(np.int64)
+        first = ids < len(self.a_bytes)
+        a, b = ids[first], ids[~first] - len(self.a_bytes)
+        last = np.cumsum([len(t) // 4 for t in texts])
+        a_last = np.append(0, np.cumsum(first))[last]
+        a_last, b_last = a_last.tolist(), (last - a_last).tolist()
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         over = np.searchsorted(b_ends, a_ends)  # the token of the other side that holds a token's last byte
         a_closes = b_ends[over] == a_ends if len(a) else np.zeros(0, dtype=bool)

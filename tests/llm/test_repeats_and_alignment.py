@@ -179,3 +179,13 @@ def test_links_of_a_large_batch_leave_the_task_in_slices():
     parts = list(token_alignment._summaries(NoTokens(), batch, names, False))
     assert max(map(len, parts)) <= 11
     assert [i for part in parts for i in part["doc_id"]] == list(range(50))
+
+
+def test_new_words_are_encoded_in_few_calls(tokenizer_files, monkeypatch):
+    with open(tokenizer_files[0], encoding="utf-8") as f, open(tokenizer_files[1], "rb") as g:
+        aligner = Aligner(f.read(), g.read())
+    words, calls, encoded = [f"w{i}é" for i in range(2000)], [], aligner._encoded
+    monkeypatch.setattr(aligner, "_encoded", lambda texts: calls.append(texts) or encoded(texts))
+    found = next(aligner.groups([" ".join(words)]))
+    assert len([texts for texts in calls if texts]) == 1
+    assert [g.decode() for g in found.text.split(b";")] == aligned_by_hand(aligner, " ".join(words))[2]
